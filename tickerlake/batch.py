@@ -29,11 +29,12 @@ from tickerlake.operators import (
     typing,
     warehouse,
 )
-from tickerlake.plans import layers
+from tickerlake.plans import daily, layers
 from tickerlake.schema import EXPORT_PREFIX, SILVER_COLUMNS
 from tickerlake.sinks import files as sinks
 from tickerlake.sources import exports as export_source
 from tickerlake.sources import pages as page_source
+from tickerlake.streaming import jobs as streams
 from tickerlake.workspace import run_folder
 
 # Curation time stamped on silver rows when the caller gives none.
@@ -514,3 +515,120 @@ def missing_exports_report(spark: SparkSession, tables_dir: str, start=None, end
     return warehouse.missing_exports_report(
         manifest, read_table(spark, tables_dir, "dim_calendario"), start or lo, end or hi
     )
+
+
+# ---------------------------------------------------------------- daily runs
+
+
+def _deployment(spark: SparkSession, tables_dir: str, job: str):
+    layout = daily.Layout(run_folder(spark, job))
+    daily.init_warehouse(spark, layout, read_table(spark, tables_dir, "warehouse_facts"))
+    return layout
+
+
+def _newest_landed_day(landed: DataFrame):
+    return landed.agg(F.max(F.to_date("fetched_at"))).first()[0]
+
+
+def daily_run(spark: SparkSession, tables_dir: str, day=None,
+              curated_at=DEFAULT_CURATED_AT) -> DataFrame:
+    """Run one day end to end (default: the newest landed day); returns the rows
+    appended to the warehouse."""
+    layout = _deployment(spark, tables_dir, "daily_run")
+    landed = read_table(spark, tables_dir, "landed_pages")
+    return daily.daily_run(
+        spark, landed, read_table(spark, tables_dir, "dim_empresas"), layout,
+        day or _newest_landed_day(landed), curated_at,
+        existing_exports=read_table(spark, tables_dir, "export_objects"),
+    )
+
+
+def daily_run_restart(spark: SparkSession, tables_dir: str, day=None,
+                      curated_at=DEFAULT_CURATED_AT, stop_after: str = "append") -> DataFrame:
+    """A daily run stopped after ``stop_after`` and started again with the same day
+    and curation time; returns the rows appended over both attempts."""
+    layout = _deployment(spark, tables_dir, "daily_run_restart")
+    landed = read_table(spark, tables_dir, "landed_pages")
+    companies = read_table(spark, tables_dir, "dim_empresas")
+    exports = read_table(spark, tables_dir, "export_objects")
+    day = day or _newest_landed_day(landed)
+    daily.daily_run(spark, landed, companies, layout, day, curated_at, exports, until=stop_after)
+    return daily.daily_run(spark, landed, companies, layout, day, curated_at, exports)
+
+
+def backfill_days(spark: SparkSession, tables_dir: str, start=None, end=None,
+                  curated_at=DEFAULT_CURATED_AT) -> DataFrame:
+    """Run the daily job for each day from ``start`` to ``end`` in order (default:
+    from the warehouse mark's day to the newest landed day); returns all rows
+    appended."""
+    layout = _deployment(spark, tables_dir, "backfill_days")
+    landed = read_table(spark, tables_dir, "landed_pages")
+    if start is None:
+        start = daily.read_warehouse(spark, layout).agg(F.to_date(F.max("LOADED_DATE"))).first()[0]
+    end = end or _newest_landed_day(landed)
+    return daily.backfill_days(
+        spark, landed, read_table(spark, tables_dir, "dim_empresas"), layout, start, end, curated_at,
+        existing_exports=read_table(spark, tables_dir, "export_objects"),
+    )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    schema = read_table(spark, tables_dir, name).schema
+    return streams.read_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet")
+
+
+def stream_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages streamed into bronze rows; returns the bronze table."""
+    out = run_folder(spark, "stream_pages_to_bronze")
+    streams.stream_pages_to_bronze(_stream_of(spark, tables_dir, "landed_pages"), out, f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/bronze").drop("batch_id")
+
+
+def stream_bronze_to_silver(spark: SparkSession, tables_dir: str,
+                            curated_at=DEFAULT_CURATED_AT) -> DataFrame:
+    """Bronze rows streamed into silver; returns the silver table."""
+    out = run_folder(spark, "stream_bronze_to_silver")
+    streams.stream_bronze_to_silver(
+        _stream_of(spark, tables_dir, "bronze_snapshots"), read_table(spark, tables_dir, "dim_empresas"),
+        curated_at, out, f"{out}/_checkpoint",
+    )
+    return spark.read.parquet(f"{out}/silver").drop("batch_id")
+
+
+def stream_dedupe_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze stream without repeated rows; returns the deduplicated table."""
+    out = run_folder(spark, "stream_dedupe_snapshots")
+    streams.stream_dedupe_snapshots(_stream_of(spark, tables_dir, "bronze_snapshots"),
+                                    f"{out}/snapshots", f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/snapshots")
+
+
+def stream_daily_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day running counts from the bronze stream; returns the final counts."""
+    out = run_folder(spark, "stream_daily_load_counts")
+    streams.stream_daily_load_counts(_stream_of(spark, tables_dir, "bronze_snapshots"),
+                                     f"{out}/counts", f"{out}/_checkpoint")
+    return streams.daily_counts_table(streams.read_kept(spark, f"{out}/counts"))
+
+
+def stream_latest_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept table of each ticker's newest snapshot, maintained from the stream."""
+    out = run_folder(spark, "stream_latest_per_ticker")
+    streams.stream_latest_per_ticker(_stream_of(spark, tables_dir, "bronze_snapshots"),
+                                     f"{out}/latest", f"{out}/_checkpoint")
+    return streams.read_kept(spark, f"{out}/latest")
+
+
+def stream_warehouse_append(spark: SparkSession, tables_dir: str,
+                            curated_at=DEFAULT_CURATED_AT) -> DataFrame:
+    """Rows past the warehouse mark appended from the bronze stream; returns them."""
+    out = run_folder(spark, "stream_warehouse_append")
+    streams.stream_warehouse_append(
+        _stream_of(spark, tables_dir, "bronze_snapshots"), read_table(spark, tables_dir, "dim_empresas"),
+        read_table(spark, tables_dir, "warehouse_facts"), curated_at,
+        f"{out}/appended", f"{out}/_checkpoint",
+    )
+    return spark.read.parquet(f"{out}/appended")
