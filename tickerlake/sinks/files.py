@@ -24,6 +24,7 @@ def _csv_writer(df: DataFrame, mode: str = "overwrite"):
         .option("timestampNTZFormat", TIMESTAMP_WRITE_FORMAT)
         .option("timestampFormat", TIMESTAMP_WRITE_FORMAT)
         .option("dateFormat", DATE_FORMAT)
+        .option("escape", "\"")
         .option("escapeQuotes", "true")
     )
 

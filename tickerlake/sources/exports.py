@@ -63,7 +63,8 @@ def header_names(header) -> Column:
 
 
 def csv_fields(line) -> Column:
-    """Fields of one semicolon CSV line; quoted fields may hold ``;`` and ``""``."""
+    """Fields of one semicolon CSV line: an unquoted empty field is null, a quoted
+    one is its text with ``""`` unescaped (so ``""`` is the empty string)."""
     col = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(F.concat(F.lit(";"), col), F.lit(_FIELD_PATTERN), 1)
     return F.transform(
@@ -71,7 +72,7 @@ def csv_fields(line) -> Column:
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
+        ).when(f != "", f),
     )
 
 
