@@ -33,6 +33,7 @@ from tickerlake.plans import daily, layers
 from tickerlake.schema import EXPORT_PREFIX, SILVER_COLUMNS
 from tickerlake.sinks import files as sinks
 from tickerlake.sources import exports as export_source
+from tickerlake.sources.files import read_table
 from tickerlake.sources import pages as page_source
 from tickerlake.streaming import jobs as streams
 from tickerlake.workspace import run_folder
@@ -41,10 +42,6 @@ from tickerlake.workspace import run_folder
 DEFAULT_CURATED_AT = "2025-01-01 00:00:00"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
 # ---------------------------------------------------------------- ingestion
 
 
