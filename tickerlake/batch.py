@@ -182,11 +182,19 @@ def export_day(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
 
 
 def compact_exports(spark: SparkSession, tables_dir: str, prefix: str = EXPORT_PREFIX) -> DataFrame:
-    """All exports under the prefix as one typed table; writes the date-partitioned lake."""
+    """All exports under the prefix as one typed table; writes the date-partitioned lake.
+
+    Lines are typed once (checkpointed), then split into the lake and the
+    quarantine of lines that fail typing.
+    """
     out = run_folder(spark, "compact_exports")
-    rows, quarantine = layers.compact_exports(read_table(spark, tables_dir, "export_objects"), prefix)
-    sinks.write_table(quarantine, f"{out}/export_quarantine")
-    sinks.write_partitioned_parquet(rows, f"{out}/lake")
+    objects = read_table(spark, tables_dir, "export_objects")
+    typed = export_source.typed_export_rows(export_source.object_lines(objects, prefix)).checkpoint()
+    sinks.write_table(
+        typed.where(~F.col("_ok")).select("object_key", "line_no", "line", F.lit("typing_failed").alias("reason")),
+        f"{out}/export_quarantine",
+    )
+    sinks.write_partitioned_parquet(typed.where(F.col("_ok")).select(*SILVER_COLUMNS), f"{out}/lake")
     return spark.read.parquet(f"{out}/lake").select(*SILVER_COLUMNS)
 
 

@@ -103,27 +103,31 @@ def top_dividend_yield_per_day(daily: DataFrame, k: int = 10) -> DataFrame:
 
 
 def metric_correlations(current: DataFrame) -> DataFrame:
-    """Pearson correlation of every metric pair over rows where both are non-null."""
-    pairs = [(a, b) for i, a in enumerate(METRICS) for b in METRICS[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [
-            F.count(xa).alias(f"n{i}"),
-            F.corr(xa, xb).alias(f"c{i}"),
-            F.var_pop(xa).alias(f"va{i}"),
-            F.var_pop(xb).alias(f"vb{i}"),
-        ]
-    wide = current.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"),
-            F.col(f"n{i}").alias("n"),
-            F.when(
-                (F.col(f"n{i}") >= 3) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0), F.col(f"c{i}")
-            ).alias("corr"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ])
-    return wide.select(F.inline(rows))
+    """Pearson correlation of every metric pair over rows where both are non-null.
+
+    The current snapshot (one row per ticker) is unpivoted to ``ticker, metric,
+    value`` and joined to itself on ticker, so each ticker contributes one record
+    per pair of its non-null metrics (at most 190). One grouped aggregate per pair
+    then computes count, correlation and both variances with partial aggregation.
+    """
+    order = F.array(*[F.lit(m) for m in METRICS])
+    long = unpivot_metrics(current, ("ticker",)).withColumn(
+        "_idx", F.array_position(order, F.col("metric"))
+    )
+    a = long.select("ticker", F.col("metric").alias("metric_a"), F.col("_idx").alias("_ia"),
+                    F.col("value").alias("a"))
+    b = long.select(F.col("ticker").alias("_tb"), F.col("metric").alias("metric_b"),
+                    F.col("_idx").alias("_ib"), F.col("value").alias("b"))
+    paired = a.join(b, (F.col("ticker") == F.col("_tb")) & (F.col("_ia") < F.col("_ib")))
+    stats = paired.groupBy("metric_a", "metric_b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.corr("a", "b").alias("_corr"),
+        F.var_pop("a").alias("_va"),
+        F.var_pop("b").alias("_vb"),
+    )
+    pairs = [(x, y) for i, x in enumerate(METRICS) for y in METRICS[i + 1:]]
+    names = current.sparkSession.createDataFrame(pairs, "metric_a string, metric_b string")
+    joined = names.join(stats, ["metric_a", "metric_b"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    valid = (n >= 3) & (F.col("_va") > 0) & (F.col("_vb") > 0)
+    return joined.select("metric_a", "metric_b", n.alias("n"), F.when(valid, F.col("_corr")).alias("corr"))

@@ -49,28 +49,44 @@ def _cell(z: Column, side: float) -> Column:
     return F.transform(z, lambda v: F.floor(v / F.lit(side)).cast("long"))
 
 
-def nearest_peers(points: DataFrame, k: int = 5, side: float = 0.5, max_passes: int = 40) -> DataFrame:
+def _initial_side(n_points: int, dims: int, k: int, spread: float) -> float:
+    """Cell side for which a cell's 3^d neighbourhood holds about 2k points on average.
+
+    Points are assumed to fill the cube of half-width ``spread`` (at most 3
+    standard units, where nearly all standardised values lie).
+    """
+    extent = 2.0 * max(min(spread, 3.0), 0.5)
+    per_cell = max(2.0 * k / 3 ** dims, 1.0 / max(n_points, 1))
+    return max(extent * (per_cell / max(n_points, 1)) ** (1.0 / dims), 1e-3)
+
+
+def nearest_peers(points: DataFrame, k: int = 5, side: float | None = None, max_passes: int = 64) -> DataFrame:
     """Exact k nearest peers of every point (``ticker``, ``z``) by Euclidean distance.
 
     Returns ``ticker, peer, distance, rank``; equal distances share the smallest
-    rank and ranks above ``k`` are dropped.
+    rank and ranks above ``k`` are dropped. Points are checkpointed once, so the
+    passes do not recompute the input.
     """
-    dims = len(points.select("z").first()["z"]) if points.first() else 0
-    if dims == 0:
+    points = points.select("ticker", "z").checkpoint()
+    stats = points.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.size("z")).alias("dims"),
+        F.max(F.array_max(F.transform("z", lambda v: F.abs(v)))).alias("spread"),
+    ).first()
+    n_points, dims, spread = stats["n"], stats["dims"] or 0, stats["spread"] or 0.0
+    if n_points == 0 or dims == 0:
         return points.sparkSession.createDataFrame([], "ticker string, peer string, distance double, rank int")
+    side = side or _initial_side(n_points, dims, k, spread)
     offsets = F.array(*[
         F.array(*[F.lit(o) for o in combo]) for combo in itertools.product((-1, 0, 1), repeat=dims)
     ])
-    n_points = points.count()
-    spread = points.select(F.explode("z").alias("v")).agg(F.max(F.abs("v"))).first()[0] or 0.0
     pending = points.select(F.col("ticker").alias("_src"), F.col("z").alias("_src_z"))
     settled = []
     for _ in range(max_passes):
         final = side > 2 * spread + 1
         grid = points.select(F.col("ticker").alias("peer"), "z", _cell(F.col("z"), side).alias("_cell"))
         probes = pending.select(
-            "_src", "_src_z",
-            F.explode(offsets).alias("_off"),
+            "_src", "_src_z", F.explode(offsets).alias("_off"),
         ).select(
             "_src", "_src_z",
             F.zip_with(_cell(F.col("_src_z"), side), F.col("_off"), lambda c, o: c + o).alias("_cell"),
@@ -84,7 +100,7 @@ def nearest_peers(points: DataFrame, k: int = 5, side: float = 0.5, max_passes:
             F.rank().over(by_src).alias("rank"),
             F.row_number().over(by_src).alias("_pos"),
             F.count(F.lit(1)).over(Window.partitionBy("_src")).alias("_found"),
-        )
+        ).where(F.col("rank") <= k).checkpoint()
         kth = ranked.groupBy("_src").agg(
             F.max(F.when(F.col("_pos") == k, F.col("distance"))).alias("_kth"),
             F.max("_found").alias("_found"),
@@ -93,11 +109,11 @@ def nearest_peers(points: DataFrame, k: int = 5, side: float = 0.5, max_passes:
             F.lit(final)
             | (F.col("_kth") <= F.lit(side))
             | (F.col("_found") >= F.lit(n_points - 1))
-        ).select("_src").checkpoint()
+        ).select("_src")
         settled.append(
-            ranked.join(done_src, "_src").where(F.col("rank") <= k).select(
+            ranked.join(done_src, "_src").select(
                 F.col("_src").alias("ticker"), "peer", "distance", F.col("rank").cast("int").alias("rank")
-            ).checkpoint()
+            )
         )
         pending = pending.join(done_src, "_src", "left_anti").checkpoint()
         if final or pending.isEmpty():
@@ -128,7 +144,7 @@ def fundamentals_clusters(current: DataFrame, k: int = 6, seed: int = 7,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
-    pts = standardize(current, features).withColumn("features", array_to_vector("z"))
+    pts = standardize(current, features).withColumn("features", array_to_vector("z")).checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(pts)
     centers = model.clusterCenters()
     assigned = model.transform(pts)

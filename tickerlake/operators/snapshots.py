@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.text import strip_whitespace
+from tickerlake.operators.partitioning import spread_over_slots
 from tickerlake.operators.typing import typed_metrics
 from tickerlake.schema import METRICS, SNAPSHOT_COLUMNS
 
@@ -28,7 +29,7 @@ def clean_snapshots(bronze: DataFrame) -> DataFrame:
 
     Rows without a ticker or load time are dropped; malformed metric text is null.
     """
-    typed = bronze.select(
+    typed = spread_over_slots(bronze).select(
         normalized_ticker("Papel").alias("ticker"),
         F.col("LOADED_DATE"),
         F.to_date("LOADED_DATE").alias("date"),

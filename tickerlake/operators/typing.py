@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.numbers import is_malformed, parse_number
 from tickerlake.functions.text import strip_whitespace
+from tickerlake.operators.partitioning import spread_over_slots
 from tickerlake.schema import METRICS, PERCENT_METRICS
 
 
@@ -65,7 +66,7 @@ def quarantine_bad_rows(bronze: DataFrame) -> DataFrame:
         metric_problems,
     )
     return (
-        bronze.select("Papel", "LOADED_DATE", F.explode(problems).alias("p"))
+        spread_over_slots(bronze).select("Papel", "LOADED_DATE", F.explode(problems).alias("p"))
         .select("Papel", "LOADED_DATE", "p.problem", "p.column_name", "p.cell")
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickerlake.operators.extraction import pages_to_raw, raw_to_bronze
 from tickerlake.operators.incremental import filter_after_high_water, filter_from_day
 from tickerlake.operators.lookups import lookup_calendar, lookup_company, lookup_stock
+from tickerlake.operators.partitioning import spread_over_slots
 from tickerlake.operators.typing import malformed_metric_rows, typed_metrics
 from tickerlake.schema import (
     BRONZE_COLUMNS,
@@ -72,7 +73,7 @@ def bronze_to_silver(bronze: DataFrame, companies: DataFrame, curated_at) -> Dat
     keeps one row with key 999999. Metrics parse from their own text; malformed
     cells become null (see :func:`silver_quarantine`).
     """
-    keyed = lookup_company(bronze.select(*BRONZE_COLUMNS), companies)
+    keyed = lookup_company(spread_over_slots(bronze.select(*BRONZE_COLUMNS)), companies)
     typed = keyed.withColumns(
         {
             "date": F.to_date("LOADED_DATE"),
@@ -85,7 +86,7 @@ def bronze_to_silver(bronze: DataFrame, companies: DataFrame, curated_at) -> Dat
 
 def silver_quarantine(bronze: DataFrame) -> DataFrame:
     """Bronze rows with malformed metric text, one row per bad cell, naming the column."""
-    return malformed_metric_rows(bronze)
+    return malformed_metric_rows(spread_over_slots(bronze))
 
 
 def silver_to_star_fact(silver: DataFrame, calendar: DataFrame, stocks: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.numbers import PERCENT_PATTERN, parse_number
 from tickerlake.functions.text import strip_whitespace
+from tickerlake.operators.partitioning import spread_over_slots
 from tickerlake.schema import EXPORT_PREFIX, SILVER_COLUMNS
 
 # One field after its ";" separator: a quoted run (with "" escapes) or plain text.
@@ -32,8 +33,8 @@ _TIMESTAMPS = ("LOADED_DATE", "silver_timestamp")
 def object_lines(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
     """Header and numbered data lines of each object whose key starts with ``prefix``.
 
-    Returns ``object_key, header, header_names, line_no, line``; empty lines are
-    skipped. Each object is one row, so its header is known without a join and
+    Returns ``object_key, header, header_names, header_pos, line_no, line``; empty
+    lines are skipped. Each object is one row, so its header is known without a join and
     parsed once per object.
     """
     selected = objects.where(F.col("object_key").startswith(prefix))
@@ -44,12 +45,15 @@ def object_lines(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
         "object_key",
         F.get(F.col("_lines"), 0).alias("header"),
         F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))).alias("_data"),
-    ).withColumn("header_names", header_names("header"))
+    ).withColumn("header_names", header_names("header")).withColumn(
+        "header_pos", header_positions("header_names")
+    )
     return (
         with_lines.select(
             "object_key",
             "header",
             "header_names",
+            "header_pos",
             F.posexplode("_data").alias("line_no", "line"),
         )
         .where(F.length("line") > 0)
@@ -100,32 +104,44 @@ def _typed(raw: Column, name: str) -> tuple[Column, Column]:
     return F.when(present, value), ~present | value.isNotNull()
 
 
+def header_positions(names) -> Column:
+    """1-based position of each warehouse column in a header (0 when absent)."""
+    col = F.col(names) if isinstance(names, str) else names
+    return F.array(*[F.array_position(col, F.lit(c)).cast("int") for c in SILVER_COLUMNS])
+
+
 def typed_export_rows(lines: DataFrame) -> DataFrame:
     """Type data lines by their header into the 26 warehouse columns plus ``_ok``.
 
     Columns absent from an object's header are null; extra columns are dropped.
-    ``_ok`` is false when a present field fails typing. A line's fields are split
-    once and bound to a lambda variable, and the typed row is emitted through
-    ``inline``, so later filters cannot re-inline the split into every column.
+    ``_ok`` is false when a present field fails typing. Header positions are
+    looked up once per object when the lines carry them; each line is split once
+    and typed once, and the typed row is emitted by a generator, so a later filter
+    on ``_ok`` cannot copy the typing into its condition.
     """
     if "header_names" not in lines.columns:
         lines = lines.withColumn("header_names", header_names("header"))
-
-    def typed_row(fields: Column) -> Column:
-        values, oks = [], []
-        for name in SILVER_COLUMNS:
-            pos = F.array_position(F.col("header_names"), F.lit(name)).cast("int")
-            raw = F.when(pos > 0, F.get(fields, pos - 1))
-            value, ok = _typed(raw, name)
-            values.append(value.alias(name))
-            oks.append(ok)
-        all_ok = oks[0]
-        for ok in oks[1:]:
-            all_ok = all_ok & ok
-        return F.struct(*values, all_ok.alias("_ok"))
-
-    per_line = F.transform(F.array(csv_fields("line")), typed_row)
-    return lines.select("object_key", "line_no", "line", F.inline(per_line))
+    if "header_pos" not in lines.columns:
+        lines = lines.withColumn("header_pos", header_positions("header_names"))
+    lines = spread_over_slots(lines)
+    split = lines.select(
+        "object_key", "line_no", "line", "header_pos",
+        F.inline(F.array(F.struct(csv_fields("line").alias("_fields")))),
+    )
+    values, oks = [], []
+    for i, name in enumerate(SILVER_COLUMNS):
+        pos = F.get(F.col("header_pos"), i)
+        raw = F.when(pos > 0, F.get(F.col("_fields"), pos - 1))
+        value, ok = _typed(raw, name)
+        values.append(value.alias(name))
+        oks.append(ok)
+    all_ok = oks[0]
+    for ok in oks[1:]:
+        all_ok = all_ok & ok
+    return split.select(
+        "object_key", "line_no", "line",
+        F.inline(F.array(F.struct(*values, all_ok.alias("_ok")))),
+    )
 
 
 def parse_exports(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> tuple[DataFrame, DataFrame]:
@@ -145,10 +161,10 @@ def parse_exports(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> tuple[Data
 def scan_export_files(spark: SparkSession, root: str, prefix: str = EXPORT_PREFIX) -> DataFrame:
     """Export CSV files under ``root`` whose key starts with ``prefix``, as lines.
 
-    Reads ``root/prefix*`` recursively (single files and directories of part files)
-    and returns ``object_key, header, line_no, line``. A header line is recognised
-    by its column names, and joined back to its file's data lines; the header
-    table has one row per file.
+    Reads ``root/prefix*`` (single files and directories of part files) and
+    returns ``object_key, header, header_names, header_pos, line_no, line``. A
+    header line is recognised by its column names and joined back to its file's
+    data lines; the header table has one row per file.
     """
     pattern = f"{root.rstrip('/')}/{prefix}*"
     text = (
@@ -161,8 +177,11 @@ def scan_export_files(spark: SparkSession, root: str, prefix: str = EXPORT_PREFI
     is_header = F.array_contains(names, "Papel") & F.array_contains(names, "LOADED_DATE")
     headers = text.where(is_header).groupBy("object_key").agg(F.first("line").alias("header"))
     data = text.where(~is_header).withColumn("line_no", F.lit(None).cast("int"))
+    headers = headers.withColumn("header_names", header_names("header")).withColumn(
+        "header_pos", header_positions("header_names")
+    )
     return data.join(headers, "object_key", "inner").select(
-        "object_key", "header", header_names("header").alias("header_names"), "line_no", "line"
+        "object_key", "header", "header_names", "header_pos", "line_no", "line"
     )
 
 
