@@ -23,6 +23,7 @@ from tickerlake.operators import (
     extraction,
     incremental,
     peers,
+    quality,
     screens,
     snapshots,
     timeseries,
@@ -637,3 +638,16 @@ def stream_warehouse_append(spark: SparkSession, tables_dir: str,
         f"{out}/appended", f"{out}/_checkpoint",
     )
     return spark.read.parquet(f"{out}/appended")
+
+
+# ---------------------------------------------------------------- quality
+
+
+def metric_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily missing, malformed and parsed cell counts per metric column."""
+    return quality.metric_quality_report(read_table(spark, tables_dir, "bronze_snapshots"))
+
+
+def intraday_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers whose metrics changed between loads of the same day."""
+    return quality.intraday_revisions(_clean(spark, tables_dir))

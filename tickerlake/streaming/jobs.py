@@ -6,7 +6,7 @@ where it left off. Sinks are exactly-once: either Spark's file sink, or a
 overwrite, so a micro-batch replayed after a failure replaces its own output
 instead of adding to it.
 
-Streams carry no watermark where the contracts ask for every late row to count
+Streams carry no watermark where every late row must count
 (deduplication, daily counts): their state holds one entry per distinct key. For
 the deduplication that is one entry per distinct row, which is why these queries
 should run with the RocksDB state store on a cluster.
