@@ -56,7 +56,7 @@ def land_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _bronze_from_pages(spark: SparkSession, landed: DataFrame, out: str) -> DataFrame:
-    bronze, raw, rejected = layers.landed_to_bronze(landed)
+    bronze, raw, rejected = layers.landed_to_bronze(landed, materialize=lambda df: df.checkpoint())
     raw_cols = [F.col(f"`{c}`") for c in raw.columns if c != "fetched_at"]
     sinks.archive_snapshot(
         sinks.with_day_label(raw, "fetched_at").select(*raw_cols, "snapshot_date"),

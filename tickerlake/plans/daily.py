@@ -130,12 +130,22 @@ def _batch_mark(spark: SparkSession, layout: Layout, batch: str):
     return before.select("LOADED_DATE")
 
 
-def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame | None) -> None:
+def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame | None,
+             from_day: str) -> None:
+    """Compact the exports into the lake.
+
+    A day's export only holds rows dated on or after that day, so once the lake
+    exists a run rewrites only the date partitions from its first day on (from
+    every export, since older exports may hold those dates too); other dates keep
+    their files. A new lake is built from every export.
+    """
     lines = export_source.scan_export_files(spark, layout.exports, layout.export_prefix)
     if existing_exports is not None:
         lines = export_source.object_lines(existing_exports, layout.export_prefix).unionByName(lines)
     typed = export_source.typed_export_rows(lines)
     rows = typed.where(F.col("_ok")).select(*SILVER_COLUMNS)
+    if _read_or_none(spark, layout.lake) is not None:
+        rows = rows.where(F.col("date") >= F.lit(from_day).cast("date"))
     sinks.write_partitioned_parquet(rows, layout.lake)
 
 
@@ -156,12 +166,21 @@ def _run_steps(spark: SparkSession, landed: DataFrame, companies: DataFrame, lay
     first, last = days[0], days[-1]
     in_range = F.to_date("fetched_at").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     run_day = F.date_format(F.to_date("fetched_at"), "yyyy-MM-dd")
+    parsed_pages = {}
+
+    def page_rows(todo):
+        # Archive and bronze share one parse of the pages within a run.
+        key = tuple(todo)
+        if key not in parsed_pages:
+            pages = landed.where(in_range & run_day.isin(todo))
+            parsed_pages[key] = layers.landed_to_bronze(pages, materialize=lambda df: df.checkpoint())
+        return parsed_pages[key]
+
     for step in STEPS:
         todo = [d for d in days if (d, step) not in done]
         if todo:
             if step in ("archive", "bronze"):
-                pages = landed.where(in_range & run_day.isin(todo))
-                bronze, raw, rejected = layers.landed_to_bronze(pages)
+                bronze, raw, rejected = page_rows(todo)
                 if step == "archive":
                     _archive(raw, layout)
                 else:
@@ -185,7 +204,7 @@ def _run_steps(spark: SparkSession, landed: DataFrame, companies: DataFrame, lay
             elif step == "export":
                 _export_days(spark, layout, todo, days)
             elif step == "lake":
-                _compact(spark, layout, existing_exports)
+                _compact(spark, layout, existing_exports, todo[0])
             _mark_done(spark, layout, todo, curated, step)
         if step == until:
             break

@@ -12,7 +12,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.extraction import pages_to_raw, raw_to_bronze
+from tickerlake.operators.extraction import (
+    EMPTY,
+    MISSING_HEADER,
+    NO_TABLE,
+    OK,
+    label_rows,
+    page_status,
+    parse_pages,
+    raw_to_bronze,
+)
 from tickerlake.operators.incremental import filter_after_high_water, filter_from_day
 from tickerlake.operators.lookups import lookup_calendar, lookup_company, lookup_stock
 from tickerlake.operators.partitioning import spread_over_slots
@@ -25,7 +34,7 @@ from tickerlake.schema import (
     STAR_FACT_COLUMNS,
 )
 from tickerlake.sources.exports import parse_exports
-from tickerlake.sources.pages import land_pages
+from tickerlake.sources.pages import with_decoded_html
 
 
 def timestamp_literal(at) -> Column:
@@ -52,17 +61,24 @@ def project_layer(df: DataFrame, columns) -> DataFrame:
     return df.select(*columns)
 
 
-def landed_to_bronze(landed: DataFrame, table_id: str = RESULT_TABLE_ID):
+def landed_to_bronze(landed: DataFrame, table_id: str = RESULT_TABLE_ID, materialize=None):
     """Landed pages to bronze rows, with the pages rejected on the way.
 
     Returns ``(bronze, raw, rejected_pages)``: bronze keeps ``page_key`` and
     ``row_index`` for lineage; raw is the same rows under page header names plus
-    ``fetched_at``; rejected pages carry a reason (undecodable, no_table,
-    missing_header, unsupported_charset).
+    ``fetched_at``; rejected pages carry a reason (undecodable, unsupported_charset,
+    no_table, missing_header). All three derive from one per-page parse; pass
+    ``materialize`` (such as ``DataFrame.checkpoint``) to compute that parse once
+    when more than one of them is written.
     """
-    pages, undecodable = land_pages(landed)
-    raw, unparsable = pages_to_raw(pages, table_id)
-    rejected = undecodable.unionByName(unparsable)
+    parsed = page_status(parse_pages(with_decoded_html(landed), table_id))
+    if materialize is not None:
+        parsed = materialize(parsed)
+    decoded = F.col("decode_error").isNull()
+    rejected = parsed.where(~decoded | F.col("status").isin(NO_TABLE, MISSING_HEADER)).select(
+        "page_key", "fetched_at", F.coalesce("decode_error", "status").alias("reason")
+    )
+    raw = label_rows(parsed.where(decoded & F.col("status").isin(OK, EMPTY)))
     return raw_to_bronze(raw), raw, rejected
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.numbers import PERCENT_PATTERN, parse_number
 from tickerlake.functions.text import strip_whitespace
+from tickerlake.operators.lookups import sized_broadcast
 from tickerlake.operators.partitioning import spread_over_slots
 from tickerlake.schema import EXPORT_PREFIX, SILVER_COLUMNS
 
@@ -170,7 +171,7 @@ def scan_export_files(spark: SparkSession, root: str, prefix: str = EXPORT_PREFI
     text = (
         spark.read.option("recursiveFileLookup", "false")
         .text(pattern)
-        .select(F.input_file_name().alias("object_key"), F.col("value").alias("line"))
+        .select(F.col("_metadata.file_path").alias("object_key"), F.col("value").alias("line"))
         .where(F.length("line") > 0)
     )
     names = header_names("line")
@@ -180,7 +181,7 @@ def scan_export_files(spark: SparkSession, root: str, prefix: str = EXPORT_PREFI
     headers = headers.withColumn("header_names", header_names("header")).withColumn(
         "header_pos", header_positions("header_names")
     )
-    return data.join(headers, "object_key", "inner").select(
+    return data.join(sized_broadcast(headers), "object_key", "inner").select(
         "object_key", "header", "header_names", "header_pos", "line_no", "line"
     )
 
