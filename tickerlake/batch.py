@@ -249,8 +249,8 @@ def snapshot_asof_day(spark: SparkSession, tables_dir: str, day=None) -> DataFra
     loaded span, so that some tickers are seen only later)."""
     clean = _clean(spark, tables_dir)
     if day is None:
-        lo, hi = clean.agg(F.min("date"), F.max("date")).first()
-        day = lo + (hi - lo) / 2 if lo else dt.date(1900, 1, 1)
+        lo, hi = _loaded_span(spark, tables_dir)
+        day = lo + dt.timedelta(days=(hi - lo).days // 2)
     return snapshots.snapshot_asof_day(clean, day)
 
 
@@ -269,6 +269,14 @@ def _span(df: DataFrame, column: str = "date"):
     return (lo or dt.date(1900, 1, 1)), (hi or dt.date(1900, 1, 1))
 
 
+def _loaded_span(spark: SparkSession, tables_dir: str):
+    """First and last day of typed snapshots, read from two bronze columns only."""
+    bronze = read_table(spark, tables_dir, "bronze_snapshots")
+    ticker = snapshots.normalized_ticker("Papel")
+    valid = bronze.where(ticker.isNotNull() & (ticker != "") & F.col("LOADED_DATE").isNotNull())
+    return _span(valid.select(F.to_date("LOADED_DATE").alias("date")))
+
+
 def unpivot_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed snapshots in long form: one row per ticker, load and non-null metric."""
     return cross_section.unpivot_metrics(_clean(spark, tables_dir))
@@ -290,7 +298,7 @@ def price_moving_average(spark: SparkSession, tables_dir: str, window: int = 20)
 def ticker_period_return(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Price return between first and last priced day in the period (default: all days)."""
     daily = _daily(spark, tables_dir)
-    lo, hi = _span(daily) if start is None or end is None else (start, end)
+    lo, hi = _loaded_span(spark, tables_dir) if start is None or end is None else (start, end)
     return timeseries.ticker_period_return(daily, start or lo, end or hi)
 
 
@@ -302,7 +310,7 @@ def max_drawdown_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_trend_slope(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Least-squares log-price trend per ticker over the period (default: all days)."""
     daily = _daily(spark, tables_dir)
-    lo, hi = _span(daily) if start is None or end is None else (start, end)
+    lo, hi = _loaded_span(spark, tables_dir) if start is None or end is None else (start, end)
     return timeseries.price_trend_slope(daily, start or lo, end or hi)
 
 
@@ -315,7 +323,7 @@ def forward_filled_price_panel(spark: SparkSession, tables_dir: str, start=None,
     """Ticker-by-calendar-day price panel with the last price carried forward
     (default period: the loaded span)."""
     daily = _daily(spark, tables_dir)
-    lo, hi = _span(daily) if start is None or end is None else (start, end)
+    lo, hi = _loaded_span(spark, tables_dir) if start is None or end is None else (start, end)
     return timeseries.forward_filled_price_panel(
         daily, read_table(spark, tables_dir, "dim_calendario"), start or lo, end or hi
     )
@@ -325,7 +333,7 @@ def liquid_universe(spark: SparkSession, tables_dir: str, start=None, end=None,
                     min_liquidity: float = 1_000_000) -> DataFrame:
     """Tickers liquid on every day they traded in the period (default: all days)."""
     daily = _daily(spark, tables_dir)
-    lo, hi = _span(daily) if start is None or end is None else (start, end)
+    lo, hi = _loaded_span(spark, tables_dir) if start is None or end is None else (start, end)
     return timeseries.liquid_universe(daily, start or lo, end or hi, min_liquidity)
 
 
@@ -441,7 +449,7 @@ def stale_tickers(spark: SparkSession, tables_dir: str, as_of=None, days: int =
     """Listed tickers not loaded in the last ``days`` days before ``as_of``
     (default: the newest loaded day)."""
     clean = _clean(spark, tables_dir)
-    as_of = as_of or _span(clean)[1]
+    as_of = as_of or _loaded_span(spark, tables_dir)[1]
     return dimensions.stale_tickers(clean, read_table(spark, tables_dir, "dim_empresas"), as_of, days)
 
 
