@@ -73,6 +73,13 @@ def pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _bronze_from_pages(spark, read_table(spark, tables_dir, "landed_pages"), out)
 
 
+def pages_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows of the landed pages under their page header names, before renaming,
+    with page key, fetch time and row number."""
+    _, raw, _ = layers.landed_to_bronze(read_table(spark, tables_dir, "landed_pages"))
+    return raw
+
+
 def page_extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed page: decode and table status, missing headers, irregular rows."""
     return extraction.page_extraction_audit(read_table(spark, tables_dir, "landed_pages"))

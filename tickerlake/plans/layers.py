@@ -53,6 +53,38 @@ def add_constant(df: DataFrame, name: str, value) -> DataFrame:
     return df.withColumn(name, F.lit(value))
 
 
+def derive_date(df: DataFrame, source: str = "LOADED_DATE", name: str = "date") -> DataFrame:
+    """Add the calendar day of a timestamp column."""
+    return df.withColumn(name, F.to_date(source))
+
+
+def parse_timestamps(df: DataFrame, columns) -> DataFrame:
+    """ISO text columns (``yyyy-MM-dd HH:mm:ss[.ffffff]``) to naive timestamps."""
+    return df.withColumns({c: F.col(c).try_cast("timestamp_ntz") for c in columns})
+
+
+def union_by_name(frames, seed_schema=None) -> DataFrame:
+    """Stack tables by column name, keeping repeats and extra columns.
+
+    A column missing from some tables is null there. With ``seed_schema``
+    (a ``StructType``), its columns come first, in its order and types.
+    """
+    frames = list(frames)
+    if not frames:
+        raise ValueError("no tables to stack")
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    if seed_schema is not None:
+        seeded = [
+            (F.col(f.name) if f.name in out.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in seed_schema.fields
+        ]
+        extra = [c for c in out.columns if c not in seed_schema.fieldNames()]
+        out = out.select(*seeded, *extra)
+    return out
+
+
 def project_layer(df: DataFrame, columns) -> DataFrame:
     """Keep and order a fixed column list; a missing column is an error."""
     missing = [c for c in columns if c not in df.columns]

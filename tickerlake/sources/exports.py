@@ -202,3 +202,11 @@ def export_manifest(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFram
         F.col("last_modified").cast("timestamp_ntz").alias("last_modified"),
     )
 
+
+
+def scan_csv_prefix(spark: SparkSession, root: str, prefix: str = EXPORT_PREFIX) -> DataFrame:
+    """Every export CSV under ``root`` whose key starts with ``prefix``, typed and
+    aligned by header name into the warehouse shape (lines failing typing dropped;
+    see :func:`typed_export_rows` for them)."""
+    typed = typed_export_rows(scan_export_files(spark, root, prefix))
+    return typed.where(F.col("_ok")).select(*SILVER_COLUMNS)
