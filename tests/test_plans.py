@@ -39,3 +39,14 @@ def test_latest_pick_is_an_aggregate_not_a_window(spark, small_tables):
 def test_column_pruning_reaches_the_scan(spark, small_tables):
     p = plan(batch.distinct_loads(spark, small_tables))
     assert "ReadSchema: struct<Papel:string,LOADED_DATE:timestamp_ntz>" in p
+
+
+def test_daily_export_prunes_warehouse_dates_and_mark_skips_the_warehouse(spark, small_tables, scratch):
+    from tickerlake.plans import daily
+
+    layout = daily.Layout(scratch)
+    daily.init_warehouse(spark, layout, read_table(spark, small_tables, "warehouse_facts"))
+    p = plan(layers.export_rows(daily.read_warehouse(spark, layout), "2024-10-01"))
+    assert "PartitionFilters: [isnotnull(date" in p
+    mark_plan = plan(daily._batch_mark(spark, layout, "2024-10-01"))
+    assert "_marks" in mark_plan and "warehouse" not in mark_plan.replace("_marks", "")

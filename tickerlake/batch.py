@@ -585,7 +585,8 @@ def backfill_days(spark: SparkSession, tables_dir: str, start=None, end=None,
     layout = _deployment(spark, tables_dir, "backfill_days")
     landed = read_table(spark, tables_dir, "landed_pages")
     if start is None:
-        start = daily.read_warehouse(spark, layout).agg(F.to_date(F.max("LOADED_DATE"))).first()[0]
+        mark = daily.current_mark(spark, layout)
+        start = mark.date() if mark is not None else _loaded_span(spark, tables_dir)[0]
     end = end or _newest_landed_day(landed)
     return daily.backfill_days(
         spark, landed, read_table(spark, tables_dir, "dim_empresas"), layout, start, end, curated_at,

@@ -11,10 +11,13 @@ One run for ``day`` and ``curated_at``:
 
 Every step writes whole partitions named by the day (dynamic partition
 overwrite), so redoing a step replaces exactly what it wrote before. The
-warehouse is partitioned by ``load_batch``; a day's batch is computed against the
-mark of the batches *before* it, so a rerun computes the same rows and replaces
-its own batch: nothing is appended twice and nothing is lost. Finished steps are
-recorded in a small run log and skipped on restart.
+warehouse is partitioned by ``load_batch`` and ``date``; a day's batch is computed
+against the mark of the batches *before* it, kept in a small marks table (one row
+per batch), so a rerun computes the same rows and replaces its own batch: nothing
+is appended twice and nothing is lost. Neither the mark nor the day's export scans
+the whole warehouse: the mark comes from the marks table and the export prunes to
+its date partitions. Finished steps are recorded in a small run log and skipped on
+restart.
 """
 
 from __future__ import annotations
@@ -23,9 +26,9 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from tickerlake.operators.typing import malformed_metric_rows
 from tickerlake.plans import layers
@@ -52,6 +55,7 @@ class Layout:
     silver = property(lambda s: f"{s.root}/silver")
     silver_quarantine = property(lambda s: f"{s.root}/silver_quarantine")
     warehouse = property(lambda s: f"{s.root}/warehouse")
+    marks = property(lambda s: f"{s.root}/_marks")
     exports = property(lambda s: f"{s.root}/exports")
     lake = property(lambda s: f"{s.root}/lake")
     run_log = property(lambda s: f"{s.root}/_run_log")
@@ -83,23 +87,34 @@ BRONZE_TABLE = _with_string(
 )
 SILVER_TABLE = _with_string(SILVER_SCHEMA, "run_day")
 WAREHOUSE_TABLE = _with_string(SILVER_SCHEMA, "load_batch")
+MARKS_TABLE = StructType([StructField("mark", TimestampNTZType()), StructField("load_batch", StringType())])
 RUN_LOG = StructType([StructField(n, StringType()) for n in ("day", "curated_at", "step")])
 
 
-def _write_day(df: DataFrame, path: str, column: str = "run_day") -> None:
+def _write_day(df: DataFrame, path: str, *columns: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*(columns or ("run_day",)))
         .parquet(path)
     )
 
 
+def _write_warehouse(rows: DataFrame, layout: Layout) -> None:
+    _write_day(rows.select(*SILVER_COLUMNS, "load_batch"), layout.warehouse, "load_batch", "date")
+
+
 def init_warehouse(spark: SparkSession, layout: Layout, facts: DataFrame) -> None:
     """Start a warehouse from existing fact rows (the base batch), unless one exists."""
     if _read_or_none(spark, layout.warehouse) is None:
-        _write_day(facts.select(*SILVER_COLUMNS).withColumn("load_batch", F.lit(BASE_BATCH)),
-                   layout.warehouse, "load_batch")
+        _write_warehouse(facts.withColumn("load_batch", F.lit(BASE_BATCH)), layout)
+        mark = spark.read.parquet(layout.warehouse).agg(F.max("LOADED_DATE").alias("mark"))
+        _write_day(mark.withColumn("load_batch", F.lit(BASE_BATCH)), layout.marks, "load_batch")
+
+
+def current_mark(spark: SparkSession, layout: Layout):
+    """The warehouse's high-water mark (None when it has no rows), from the marks table."""
+    return _read_table(spark, layout.marks, MARKS_TABLE).agg(F.max("mark")).first()[0]
 
 
 def read_warehouse(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -125,9 +140,24 @@ def _archive(raw: DataFrame, layout: Layout) -> None:
                            layout.raw_archive)
 
 
-def _batch_mark(spark: SparkSession, layout: Layout, batch: str):
-    before = _read_table(spark, layout.warehouse, WAREHOUSE_TABLE).where(F.col("load_batch") < batch)
-    return before.select("LOADED_DATE")
+def _batch_mark(spark: SparkSession, layout: Layout, batch: str) -> DataFrame:
+    """Mark of the batches before ``batch``, shaped as a one-column target table."""
+    marks = _read_table(spark, layout.marks, MARKS_TABLE).where(F.col("load_batch") < batch)
+    return marks.select(F.col("mark").alias("LOADED_DATE"))
+
+
+def _write_marks(spark: SparkSession, layout: Layout, todo: list[str]) -> None:
+    """Record the mark after each of the days just appended (running maximum)."""
+    before = _read_table(spark, layout.marks, MARKS_TABLE).where(F.col("load_batch") < todo[0])
+    start = before.agg(F.max("mark")).scalar()
+    appended = _read_table(spark, layout.warehouse, WAREHOUSE_TABLE).where(F.col("load_batch").isin(todo))
+    per_batch = appended.groupBy("load_batch").agg(F.max("LOADED_DATE").alias("_top"))
+    days = spark.createDataFrame([(d,) for d in todo], "load_batch string")
+    running = F.max("_top").over(Window.orderBy("load_batch").rowsBetween(Window.unboundedPreceding, 0))
+    marks = days.join(per_batch, "load_batch", "left").select(
+        "load_batch", F.greatest(running, start).alias("mark")
+    )
+    _write_day(marks.select("mark", "load_batch"), layout.marks, "load_batch")
 
 
 def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame | None,
@@ -199,8 +229,8 @@ def _run_steps(spark: SparkSession, landed: DataFrame, companies: DataFrame, lay
                 # the mark before the range's first pending day decides every day.
                 silver = _read_table(spark, layout.silver, SILVER_TABLE).where(F.col("run_day").isin(todo))
                 increment = layers.gold_increment(silver, _batch_mark(spark, layout, todo[0]))
-                _write_day(increment.withColumnRenamed("run_day", "load_batch").select(
-                    *SILVER_COLUMNS, "load_batch"), layout.warehouse, "load_batch")
+                _write_warehouse(increment.withColumnRenamed("run_day", "load_batch"), layout)
+                _write_marks(spark, layout, todo)
             elif step == "export":
                 _export_days(spark, layout, todo, days)
             elif step == "lake":
