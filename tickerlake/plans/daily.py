@@ -28,8 +28,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
+from tickerlake.operators.lookups import sized_broadcast
 from tickerlake.operators.typing import malformed_metric_rows
 from tickerlake.plans import layers
 from tickerlake.schema import BRONZE_SCHEMA, EXPORT_PREFIX, SILVER_COLUMNS, SILVER_SCHEMA
@@ -56,6 +64,7 @@ class Layout:
     silver_quarantine = property(lambda s: f"{s.root}/silver_quarantine")
     warehouse = property(lambda s: f"{s.root}/warehouse")
     marks = property(lambda s: f"{s.root}/_marks")
+    export_index = property(lambda s: f"{s.root}/_export_index")
     exports = property(lambda s: f"{s.root}/exports")
     lake = property(lambda s: f"{s.root}/lake")
     run_log = property(lambda s: f"{s.root}/_run_log")
@@ -88,6 +97,12 @@ BRONZE_TABLE = _with_string(
 SILVER_TABLE = _with_string(SILVER_SCHEMA, "run_day")
 WAREHOUSE_TABLE = _with_string(SILVER_SCHEMA, "load_batch")
 MARKS_TABLE = StructType([StructField("mark", TimestampNTZType()), StructField("load_batch", StringType())])
+EXPORT_INDEX = StructType([
+    StructField("object_key", StringType()), StructField("max_date", DateType()),
+    StructField("source", StringType()),
+])
+# Index partition of the export objects that existed before this deployment.
+EXISTING_EXPORTS = "existing"
 RUN_LOG = StructType([StructField(n, StringType()) for n in ("day", "curated_at", "step")])
 
 
@@ -160,21 +175,52 @@ def _write_marks(spark: SparkSession, layout: Layout, todo: list[str]) -> None:
     _write_day(marks.select("mark", "load_batch"), layout.marks, "load_batch")
 
 
+def _write_index(rows: DataFrame, layout: Layout) -> None:
+    _write_day(rows.select("object_key", "max_date", "source"), layout.export_index, "source")
+
+
 def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame | None,
              from_day: str) -> None:
     """Compact the exports into the lake.
 
-    A day's export only holds rows dated on or after that day, so once the lake
-    exists a run rewrites only the date partitions from its first day on (from
-    every export, since older exports may hold those dates too); other dates keep
-    their files. A new lake is built from every export.
+    A new lake is built from every export, and the export index records the
+    greatest date of each existing export object. Afterwards a day's export only
+    holds rows dated on or after that day, so a run rewrites only the date
+    partitions from its first day on, reading only the exports whose greatest date
+    reaches that day (older exports may hold those dates too); other dates keep
+    their files.
     """
-    lines = export_source.scan_export_files(spark, layout.exports, layout.export_prefix)
-    if existing_exports is not None:
-        lines = export_source.object_lines(existing_exports, layout.export_prefix).unionByName(lines)
-    typed = export_source.typed_export_rows(lines)
-    rows = typed.where(F.col("_ok")).select(*SILVER_COLUMNS)
-    if _read_or_none(spark, layout.lake) is not None:
+    lake_exists = _read_or_none(spark, layout.lake) is not None
+    own_paths = [f"{layout.exports}/{layout.export_prefix}*"]
+    objects = existing_exports
+    if lake_exists:
+        index = _read_table(spark, layout.export_index, EXPORT_INDEX).where(
+            F.col("max_date").isNull() | (F.col("max_date") >= F.lit(from_day).cast("date"))
+        )
+        keys = index.select("object_key", "source")
+        own_paths = [r.object_key for r in keys.where(F.col("source") != EXISTING_EXPORTS).collect()]
+        if objects is not None:
+            wanted = keys.where(F.col("source") == EXISTING_EXPORTS).select("object_key")
+            objects = objects.join(sized_broadcast(wanted), "object_key", "left_semi")
+    parts = []
+    if own_paths:
+        parts.append(export_source.scan_export_paths(spark, own_paths))
+    if objects is not None:
+        parts.append(export_source.object_lines(objects, layout.export_prefix))
+    if not parts:
+        return
+    lines = parts[0]
+    for more in parts[1:]:
+        lines = lines.unionByName(more)
+    typed = export_source.typed_export_rows(lines).where(F.col("_ok")).checkpoint()
+    if not lake_exists and existing_exports is not None:
+        known = existing_exports.where(F.col("object_key").startswith(layout.export_prefix)).select("object_key")
+        top = typed.join(known, "object_key", "left_semi").groupBy("object_key").agg(
+            F.max("date").alias("max_date")
+        )
+        _write_index(known.join(top, "object_key", "left").withColumn("source", F.lit(EXISTING_EXPORTS)), layout)
+    rows = typed.select(*SILVER_COLUMNS)
+    if lake_exists:
         rows = rows.where(F.col("date") >= F.lit(from_day).cast("date"))
     sinks.write_partitioned_parquet(rows, layout.lake)
 
@@ -241,13 +287,16 @@ def _run_steps(spark: SparkSession, landed: DataFrame, companies: DataFrame, lay
 
 
 def _export_days(spark: SparkSession, layout: Layout, todo: list[str], days: list[str]) -> None:
-    """Export each day as the warehouse stood after that day's append."""
+    """Export each day as the warehouse stood after that day's append, and index it."""
     warehouse = _read_table(spark, layout.warehouse, WAREHOUSE_TABLE)
 
     def export(day: str) -> None:
         later = [d for d in days if d > day]
         rows = warehouse.where(~F.col("load_batch").isin(later)) if later else warehouse
-        sinks.write_dated_export(layers.export_rows(rows, day), layout.exports, layout.export_prefix, day)
+        exported = layers.export_rows(rows, day)
+        path = sinks.write_dated_export(exported, layout.exports, layout.export_prefix, day)
+        top = exported.agg(F.max("date").alias("max_date"))
+        _write_index(top.select(F.lit(path).alias("object_key"), "max_date", F.lit(day).alias("source")), layout)
 
     with ThreadPoolExecutor(max_workers=min(8, len(todo))) as pool:
         list(pool.map(export, todo))

@@ -162,15 +162,21 @@ def parse_exports(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> tuple[Data
 def scan_export_files(spark: SparkSession, root: str, prefix: str = EXPORT_PREFIX) -> DataFrame:
     """Export CSV files under ``root`` whose key starts with ``prefix``, as lines.
 
-    Reads ``root/prefix*`` (single files and directories of part files) and
-    returns ``object_key, header, header_names, header_pos, line_no, line``. A
+    Reads ``root/prefix*`` (single files and directories of part files); see
+    :func:`scan_export_paths` for the columns.
+    """
+    return scan_export_paths(spark, [f"{root.rstrip('/')}/{prefix}*"])
+
+
+def scan_export_paths(spark: SparkSession, paths) -> DataFrame:
+    """Lines of the export CSV files at ``paths`` (files, folders or globs).
+
+    Returns ``object_key, header, header_names, header_pos, line_no, line``. A
     header line is recognised by its column names and joined back to its file's
     data lines; the header table has one row per file.
     """
-    pattern = f"{root.rstrip('/')}/{prefix}*"
     text = (
-        spark.read.option("recursiveFileLookup", "false")
-        .text(pattern)
+        spark.read.text(list(paths))
         .select(F.col("_metadata.file_path").alias("object_key"), F.col("value").alias("line"))
         .where(F.length("line") > 0)
     )
