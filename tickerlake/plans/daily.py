@@ -212,8 +212,9 @@ def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame |
     lines = parts[0]
     for more in parts[1:]:
         lines = lines.unionByName(more)
-    typed = export_source.typed_export_rows(lines).where(F.col("_ok")).checkpoint()
+    typed = export_source.typed_export_rows(lines).where(F.col("_ok"))
     if not lake_exists and existing_exports is not None:
+        typed = typed.checkpoint()
         known = existing_exports.where(F.col("object_key").startswith(layout.export_prefix)).select("object_key")
         top = typed.join(known, "object_key", "left_semi").groupBy("object_key").agg(
             F.max("date").alias("max_date")
