@@ -97,3 +97,31 @@ def test_pages_to_bronze_matches_plain_python_parse_on_odd_tables(spark, odd_tab
 
 def test_stream_pages_to_bronze_equals_batch(spark, small_tables):
     assert bag(batch.stream_pages_to_bronze(spark, small_tables).collect()) == bag(expected_rows(small_tables))
+
+
+def expected_audit(tables):
+    out = []
+    for rec in pq.read_table(f"{tables}/landed_pages.parquet").to_pylist():
+        try:
+            text = rec["content"].decode((rec["charset"] or "utf-8").lower())
+        except UnicodeDecodeError:
+            out.append((rec["page_key"], "undecodable", None, None, None, None))
+            continue
+        parser = _ResultTable()
+        parser.feed(text)
+        if not parser.found:
+            out.append((rec["page_key"], "no_table", None, None, None, None))
+            continue
+        missing = tuple(h for h in PAGE_HEADERS if h not in parser.headers)
+        n = len(parser.headers)
+        rows = parser.rows
+        status = "missing_header" if missing else ("empty" if not rows else "ok")
+        out.append((rec["page_key"], status, missing, len(rows),
+                    sum(1 for r in rows if len(r) < n), sum(1 for r in rows if len(r) > n)))
+    return out
+
+
+def test_page_audit_matches_plain_python_parse(spark, small_tables, odd_tables):
+    for tables in (small_tables, odd_tables):
+        got = batch.page_extraction_audit(spark, tables).collect()
+        assert bag(got) == bag(expected_audit(tables))
