@@ -139,3 +139,20 @@ def test_audit_statuses_and_counts(spark):
     assert got["notab"].status == "no_table" and got["notab"].rows is None and got["notab"].missing_headers is None
     assert got["miss"].status == "missing_header" and got["miss"].missing_headers == ["ROE"]
     assert got["bad"].status == "undecodable" and got["bad"].rows is None
+
+
+def test_scan_pages_reads_a_landing_folder(spark, scratch):
+    import os
+
+    from tickerlake.sources.pages import scan_pages
+
+    folder = os.path.join(scratch, "landing", "dt=2024-03-04")
+    os.makedirs(folder)
+    for name, text in (("page-1.html", page([row("SCAN3")])), ("page-2.html", page([row("SCAN4")]))):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(text.encode("iso-8859-1"))
+    landed = scan_pages(spark, os.path.join(scratch, "landing"), "iso-8859-1")
+    bronze, _, rejected = landed_to_bronze(landed)
+    assert sorted(r.Papel for r in bronze.collect()) == ["SCAN3", "SCAN4"]
+    assert rejected.count() == 0
+    assert all(r.page_key.endswith(".html") for r in landed.select("page_key").collect())
