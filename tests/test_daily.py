@@ -79,3 +79,21 @@ def test_backfill_equals_daily_runs_in_order(spark, small_tables, scratch):
         d += dt.timedelta(days=1)
     assert got == bag(rows)
     assert _state(spark, layout) == _state(spark, seq)
+
+
+def test_export_index_records_each_exports_greatest_date(spark, small_tables, scratch):
+    from tests.test_exports import expected_lake
+    from tickerlake.plans.daily import EXISTING_EXPORTS, EXPORT_INDEX, _read_table
+
+    layout, landed, companies, exports = _deploy(spark, small_tables, scratch)
+    day = _days(landed)[-1].isoformat()
+    daily.daily_run(spark, landed, companies, layout, day, CURATED, exports)
+    index = {r.object_key: (r.max_date, r.source) for r in _read_table(spark, layout.export_index, EXPORT_INDEX).collect()}
+    own = [k for k, (_, src) in index.items() if src == day]
+    assert len(own) == 1
+    rows = spark.read.parquet(layout.warehouse).where(F.col("date") >= day)
+    assert index[own[0]][0] == rows.agg(F.max("date")).first()[0]
+    existing = {k: v for k, (v, src) in index.items() if src == EXISTING_EXPORTS}
+    keys = [r.object_key for r in exports.where(F.col("object_key").startswith("raw-data/fato_acoes_")).collect()]
+    assert sorted(existing) == sorted(keys)
+    assert max(d for d in existing.values() if d) == max(r[2] for r in expected_lake(small_tables) if r[2])
