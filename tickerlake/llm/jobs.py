@@ -6,14 +6,25 @@ one operator over the whole table and returns a narrow result keyed by the table
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.language_profile import judge_quality, measure_texts
+from tickerlake.llm.license_scan import scan_licenses
 from tickerlake.llm.mixture_shards import mixture_shards
+from tickerlake.llm.packing import pack_documents
+from tickerlake.llm.page_text import extract_pages
+from tickerlake.llm.phrase_index import count_words, find_passages, row_key, summarise_passages
 from tickerlake.sources.files import read_table
 
 
+def word_tokenizer() -> str:
+    """The word-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def quality_by_language_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and the verdict of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
@@ -31,3 +42,37 @@ def shards_by_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixture_shards(docs, "source").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = summarise_passages(find_passages(docs, read_table(spark, tables_dir, "benchmark")))
+    counted = docs.select("doc_id", count_words(F.col("text")).alias("n_words"), row_key("doc_id", "text").alias("doc"))
+    items = F.coalesce(F.col("items"), F.array().cast("array<string>"))
+    n_hit = F.coalesce(F.col("n_hit"), F.lit(0))
+    return counted.join(found, "doc", "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+        F.coalesce(F.col("n_near_items"), F.lit(0)).alias("n_near_items"),
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of at most 2048 tokens."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_pages(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in every document, with the matched share of the notice and its span."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
