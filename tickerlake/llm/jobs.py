@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm.language_profile import judge_quality, measure_texts
 from tickerlake.llm.license_scan import scan_licenses
 from tickerlake.llm.mixture_shards import mixture_shards
+from tickerlake.llm.near_duplicates import DuplicateRules, near_duplicates
 from tickerlake.llm.packing import pack_documents
 from tickerlake.llm.page_text import extract_pages
 from tickerlake.llm.phrase_index import count_words, find_passages, row_key, summarise_passages
@@ -76,3 +77,8 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in every document, with the matched share of the notice and its span."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The similarity group of every document, by shingles of two words."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), rules=DuplicateRules(shingle=2))
