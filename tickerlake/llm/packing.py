@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Word-to-ids entries that a Python worker keeps before it starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
@@ -39,31 +39,57 @@ class PackingRules:
     group: int = 1000
 
 
+def _only_letters(word: str) -> bool:
+    """True if the word is letters, and still is in lower case."""
+    return word.isalpha() and (word.isascii() or word.lower().isalpha())
+
+
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never merges across white space.
+    """Ids of whole texts, for tokenizers that merge neither across white space nor
+    between letters and other characters, and end every word with a token of its own kind.
 
-    Words recur, so each is tokenized once per worker and looked up afterwards.
+    Words recur, so each is tokenized once per worker and then looked up. New words of
+    letters only are tokenized many at a time, since each call costs more than a word.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            if len(self.ids) > CACHED_WORDS:
-                self.ids = {}
-            known = self.ids
-            new = list({word for word in words if word not in known})
-            if new:
-                known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-            out: list[int] = []
-            for word in words:
-                out += known[word]
-            yield out
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self.whole = Tokenizer.from_file(path)
+        self.letters = Tokenizer(self.whole.model)
+        self.letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.whole.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self.whole.model.end_of_word_suffix)]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        """Adds the ids of new words; a sentence mark at a word's end is looked up by itself."""
+        marked = {word for word in words if word[-1:] in (".", ",") and _only_letters(word[:-1])}
+        plain = [word for word in (words - marked | {word[:-1] for word in marked}) - self.known.keys() if _only_letters(word)]
+        for start in range(0, len(plain), 1000):
+            some = plain[start : start + 1000]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            data = ids.tobytes()
+            found = [data[a:b] for a, b in zip([0, *ends], ends)]
+            self.known.update(zip(some, found, strict=True))
+        rest = [word for word in words - marked | {".", ","} if word not in self.known]
+        for word, encoded in zip(rest, self.whole.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        for start in range(0, len(texts), 200):
+            split = [text.replace("\n", " ").split(" ") for text in texts[start : start + 200]]
+            if len(self.known) > CACHED_WORDS:
+                self.known = {}
+            self._learn({word for words in split for word in words if word not in self.known})
+            for words in split:
+                yield b"".join([self.known[word] for word in words])
 
 
 def _tokenizer(path: str) -> WordTokenizer:
@@ -136,9 +162,10 @@ def _pack(batches: Iterable[pd.DataFrame], tokenizer: str, rules: PackingRules)
     for batch in batches:
         full = []
         for key, ids in zip(batch["key"], encoder.encode(batch["text"].tolist())):
-            tokens = np.array([*ids, rules.end_token], dtype="<u4")
-            for start, length, is_full in _cut(len(tokens), rules):
-                piece = (key, start, length, len(tokens), tokens[start : start + length].tobytes())
+            ids += rules.end_token.to_bytes(4, "little")
+            n = len(ids) // 4
+            for start, length, is_full in _cut(n, rules):
+                piece = (key, start, length, n, ids[4 * start : 4 * (start + length)])
                 (full if is_full else waiting).append(piece)
             if len(full) >= rules.group:
                 yield placed(full, [[i] for i in range(len(full))])
