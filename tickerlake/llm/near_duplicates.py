@@ -1,12 +1,13 @@
 """Near-duplicate documents: exact similarity groups from a Hamming join of MinHash signatures.
 
-Texts are sets of word shingles. A set's signature has 40 components of 16 bits, in 8 chunks
-of 5. By the pigeonhole principle two signatures that differ in at most 15 components have a
-chunk with one error at most, so leaving out each component of each chunk in turn gives 40
-keys of which they share at least one. Sets at the similarity threshold of 0.8 share none with
-a probability of 2 in 100,000; more similar ones practically always share one.
-
-Sets that share a key are candidates and are compared in full. Groups may be huge, so their
+Texts are sets of word shingles. A set's signature has 80 components, of which the first 40
+make 8 chunks of 5. By the pigeonhole principle two signatures that differ in at most 15 of
+those have a chunk with one error at most, so leaving out each component of each chunk in turn
+gives 40 keys of which they share at least one. Sets at the similarity threshold of 0.8 share
+none with a probability of 2 in 100,000; more similar ones practically always share one.
+
+Sets that share a key, and whose whole signatures (4 bits a component) are not further apart
+than chance allows at the threshold, are candidates and are compared in full. Groups may be huge, so their
 pairs are not enumerated: in each round every set is compared with one promising set of another
 group, and the groups found are merged. A last step compares whatever still shares a key
 across groups, so no link that could join two groups is missed.
@@ -26,6 +27,7 @@ from tickerlake.llm.tables import stored
 from tickerlake.llm.text import lower_ascii, once, split_words
 
 CHUNKS, CHUNK = 8, 5
+COMPONENTS, PER_LONG = 80, 16
 # Shingles hashed at a time, which bounds the memory that a very long text takes.
 BLOCK = 20_000
 
@@ -53,26 +55,44 @@ def shingle_set(text: Column, size: int) -> Column:
     return once(hashes, runs)
 
 
-@F.pandas_udf("array<bigint>")
-def signature_keys(sets: pd.Series) -> pd.Series:
-    """The keys under which a set meets all others with at most one error in a chunk."""
+@F.pandas_udf("keys array<bigint>, marks array<bigint>")
+def signatures(sets: pd.Series) -> pd.DataFrame:
+    """``keys`` under which a set meets all others with at most one error in a chunk, and
+    ``marks``, four bits of every component."""
     random = np.random.default_rng(20)
-    factors = random.integers(0, 2**63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    offsets = random.integers(0, 2**63, CHUNKS * CHUNK, dtype=np.uint64)[:, None]
+    factors = random.integers(0, 2**63, (COMPONENTS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    offsets = random.integers(0, 2**63, (COMPONENTS, 1), dtype=np.uint64)
     salts = random.integers(0, 2**63, (CHUNK, CHUNKS), dtype=np.uint64)
-    places = np.uint64(2) ** (np.uint64(16) * np.arange(CHUNK - 1, dtype=np.uint64))
+    words = np.uint64(2) ** (np.uint64(16) * np.arange(CHUNK - 1, dtype=np.uint64))
+    nibbles = np.uint64(2) ** (np.uint64(4) * np.arange(PER_LONG, dtype=np.uint64))
 
-    def keys(one: np.ndarray) -> np.ndarray:
+    def sign(one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         values = np.asarray(one).astype(np.int64).view(np.uint64)
-        lowest = np.full(len(factors), 2**32 - 1, dtype=np.uint64)
+        lowest = np.full(COMPONENTS, 2**32 - 1, dtype=np.uint64)
         for start in range(0, len(values), BLOCK):
-            mixed = (factors[:, None] * values[None, start : start + BLOCK] + offsets) >> np.uint64(32)
-            lowest = np.minimum(lowest, mixed.min(axis=1))
-        signature = (lowest & np.uint64(0xFFFF)).reshape(CHUNKS, CHUNK)
-        left = [np.delete(signature, i, axis=1) @ places for i in range(CHUNK)]
-        return ((np.array(left) * factors[0]) ^ salts).ravel().view(np.int64)
-
-    return sets.map(keys)
+            mixed = factors * values[None, start : start + BLOCK]
+            mixed += offsets
+            lowest = np.minimum(lowest, mixed.min(axis=1) >> np.uint64(32))
+        # The smallest values are small numbers, so their low bits are the random ones.
+        chunks = (lowest[: CHUNKS * CHUNK] & np.uint64(0xFFFF)).reshape(CHUNKS, CHUNK)
+        left = [np.delete(chunks, i, axis=1) @ words for i in range(CHUNK)]
+        marks = (lowest & np.uint64(0xF)).reshape(-1, PER_LONG) @ nibbles
+        return ((np.array(left) * factors[0]) ^ salts).ravel().view(np.int64), marks.view(np.int64)
+
+    return pd.DataFrame([sign(one) for one in sets], columns=["keys", "marks"])
+
+
+def _close(a: str, b: str, percent: int) -> Column:
+    """True unless the marks differ in more components than sets of this similarity ever do."""
+    differs = (1 - percent / 100) * (1 - 2**-4)
+    most = COMPONENTS * differs + 4.7 * (COMPONENTS * differs * (1 - differs)) ** 0.5
+    count = F.lit(0)
+    for i in range(COMPONENTS // PER_LONG):
+        x = F.get(F.col(a), F.lit(i)).bitwiseXOR(F.get(F.col(b), F.lit(i)))
+        x = x.bitwiseOR(F.shiftright(x, 1))
+        x = x.bitwiseOR(F.shiftright(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        count = count + F.bit_count(x)
+    return count <= int(most)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -98,10 +118,11 @@ def _similar_size(a: str, b: str, percent: int) -> Column:
 
 def _promising(grouped: DataFrame, percent: int) -> DataFrame:
     """One partner in another group for each set: the one it shares most keys with."""
-    ends = grouped.groupBy("key").agg(F.min(F.struct("group", "node", "n")).alias("low"),
-                                      F.max(F.struct("group", "node", "n")).alias("high")).where("low.group <> high.group")
+    ends = grouped.groupBy("key").agg(F.min(F.struct("group", "node", "n", "marks")).alias("low"),
+                                      F.max(F.struct("group", "node", "n", "marks")).alias("high")).where("low.group <> high.group")
     met = grouped.join(ends, "key").withColumn("other", F.when(F.col("group") == F.col("low.group"), F.col("high")).otherwise(F.col("low")))
-    counted = met.where(_similar_size("n", "other.n", percent)).groupBy("node", F.col("other.node").alias("partner")).count()
+    counted = met.where(
+        _similar_size("n", "other.n", percent) & _close("marks", "other.marks", percent)).groupBy("node", F.col("other.node").alias("partner")).count()
     return counted.groupBy("node").agg(F.max_by("partner", F.struct("count", "partner")).alias("b")).select(
         F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
 
@@ -115,11 +136,11 @@ def _remaining(grouped: DataFrame, percent: int) -> DataFrame:
     sizes = grouped.groupBy("key", "group").count().groupBy("key").agg(
         F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     split = grouped.join(sizes.select("key", "largest"), "key")
-    outside = split.where("group <> largest").select("key", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("n").alias("n_a"))
-    everyone = split.select("key", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"), "largest")
+    outside = split.where("group <> largest").select("key", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("n").alias("n_a"), F.col("marks").alias("marks_a"))
+    everyone = split.select("key", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"), F.col("marks").alias("marks_b"), "largest")
     return outside.join(everyone, "key").where(
         (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("largest")) | (F.col("a") > F.col("b")))
-        & _similar_size("n_a", "n_b", percent)
+        & _similar_size("n_a", "n_b", percent) & _close("marks_a", "marks_b", percent)
     ).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -132,25 +153,31 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     they are kept; rows with equal keys and texts are kept or dropped together. An empty
     table gives an empty result. Equal sets are one node, known by a 64-bit hash.
     """
-    named = docs.select(F.col(f"`{key}`").alias("id"), shingle_set(F.col(f"`{text}`"), rules.shingle).alias("shingles"))
-    hashed = named.select("id", "shingles", F.size("shingles").cast("long").alias("n"), F.xxhash64("shingles").alias("node"))
-    rows = stored(hashed.select("id", "n", "node"), "duplicate_rows")
+    named = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    hashed = named.select("id", shingle_set(F.col("text"), rules.shingle).alias("shingles"))
+    rows = stored(hashed.select("id", F.size("shingles").cast("long").alias("n"), F.xxhash64("shingles").alias("node"),
+                                signatures("shingles").alias("signature")).select("id", "n", "node", "signature.*"),
+                  "duplicate_rows")
 
     # Different sets can only be this similar if they have enough shingles in common.
     fewest = -(-rules.percent // (100 - rules.percent)) if rules.percent < 100 else 2**31 - 1
-    first = rows.where(F.col("n") >= fewest).groupBy("node").agg(F.min("id").alias("id"))
-    chosen = hashed.join(stored(first, "duplicate_sets"), ["id", "node"], "left_semi")
-    keyed = stored(chosen.select("node", "n", F.explode(signature_keys("shingles")).alias("key")).distinct(), "duplicate_keys")
+    distinct = rows.where(F.col("n") >= fewest).groupBy("node").agg(
+        F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "keys", "marks")])
+    keyed = stored(distinct.select("node", "id", "n", "marks", F.explode("keys").alias("key")), "duplicate_keys")
     met = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     shared = stored(keyed.join(met.select("key"), "key"), "duplicate_shared_keys")
-    sets = stored(chosen.join(stored(shared.select("node").distinct(), "duplicate_nodes"), "node", "left_semi").select("node", "shingles"), "duplicate_candidates")
+
+    # One text of each candidate set is read again, which costs less than storing all sets.
+    wanted = stored(shared.select("id", "node").distinct(), "duplicate_candidates")
+    texts = named.join(wanted, "id").select("node", shingle_set(F.col("text"), rules.shingle).alias("shingles"))
+    sets = stored(texts.where(F.xxhash64("shingles") == F.col("node")).dropDuplicates(["node"]), "duplicate_sets")
 
     links = None
     for step in range(rules.rounds + 1):
         pairs = (_promising if step < rules.rounds else _remaining)(_grouped(shared, links), rules.percent)
         found = stored(_linked(pairs, sets, rules.percent), "duplicate_links")
         links = found if links is None else links.union(found)
-    groups = rows.join(stored(components(links), "duplicate_groups"), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    groups = rows.select("id", "n", "node").join(stored(components(links), "duplicate_groups"), "node", "left").withColumn("group", F.coalesce("component", "node"))
     lowest = groups.where("n > 0").groupBy("group").agg(F.min("id").alias("lowest"))
     return groups.join(lowest, "group", "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"),
