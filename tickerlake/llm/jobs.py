@@ -11,13 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.llm.disclosure import personal_spans
 from tickerlake.llm.language_profile import judge_quality, measure_texts
 from tickerlake.llm.license_scan import scan_licenses
 from tickerlake.llm.mixture_shards import mixture_shards
 from tickerlake.llm.near_duplicates import DuplicateRules, near_duplicates
 from tickerlake.llm.packing import pack_documents
 from tickerlake.llm.page_text import extract_pages
-from tickerlake.llm.phrase_index import count_words, find_passages, row_key, summarise_passages
+from tickerlake.llm.phrase_index import count_words, find_passages, summarise_passages
+from tickerlake.llm.text import row_key
 from tickerlake.sources.files import read_table
 
 
@@ -82,3 +84,16 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The similarity group of every document, by shingles of two words."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), rules=DuplicateRules(shingle=2))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data and of words that reveal it, in every document."""
+    found = personal_spans(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    places = "concat_ws(':', s.kind, s.start, s.end)"
+    return found.select(
+        "doc_id",
+        *[F.expr(f"CAST(size(filter(spans, s -> s.kind = '{kind}')) AS LONG)").alias(f"n_{kind}")
+          for kind in ("email", "ip", "card", "phone")],
+        F.expr(f"sha2(array_join(transform(filter(spans, s -> s.kind <> 'term'), s -> {places}), ','), 256)").alias("base_sha256"),
+        F.expr(f"array_join(transform(spans, s -> {places}), ',')").alias("spans"),
+    )

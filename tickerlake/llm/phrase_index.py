@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.tables import stored
-from tickerlake.llm.text import lower_ascii, split_words
+from tickerlake.llm.text import lower_ascii, row_key, split_words
 
 # Words are runs of ASCII letters, digits and any non-ASCII characters.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -38,11 +38,6 @@ def count_words(text: Column) -> Column:
     return F.size(split_words(text, SEPARATORS)).cast("long")
 
 
-def row_key(key: str, text: str) -> Column:
-    """Tells rows apart by id and text, so null and repeated ids are no trouble."""
-    return F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`"))
-
-
 def _terms(text: Column) -> Column:
     return F.transform(split_words(lower_ascii(text), SEPARATORS), lambda w: F.xxhash64(w))
 
