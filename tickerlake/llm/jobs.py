@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm.disclosure import personal_spans
 from tickerlake.llm.language_profile import judge_quality, measure_texts
 from tickerlake.llm.license_scan import scan_licenses
+from tickerlake.llm.masked_model import score_documents, train_model
 from tickerlake.llm.mixture_shards import mixture_shards
 from tickerlake.llm.near_duplicates import DuplicateRules, near_duplicates
 from tickerlake.llm.packing import pack_documents
@@ -97,3 +98,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.expr(f"sha2(array_join(transform(filter(spans, s -> s.kind <> 'term'), s -> {places}), ','), 256)").alias("base_sha256"),
         F.expr(f"array_join(transform(spans, s -> {places}), ',')").alias("spans"),
     )
+
+
+def masked_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a masked model of the whole corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return score_documents(docs, train_model(docs))
