@@ -28,6 +28,8 @@ from tickerlake.llm.text import split_words
 
 # Words scored at a time, few enough for their class scores to stay in a processor's cache.
 BLOCK = 1024
+# Words whose class a task remembers.
+KNOWN_WORDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,10 @@ class WordClasses(dict):
         self.rules = rules
 
     def __missing__(self, word: str) -> int:
-        return self.rules.words + zlib.crc32(word.encode("utf-8", "surrogatepass")) % self.rules.shared
+        found = self.rules.words + zlib.crc32(word.encode("utf-8", "surrogatepass")) % self.rules.shared
+        if len(self) < KNOWN_WORDS:
+            self[word] = found
+        return found
 
 
 class Network:

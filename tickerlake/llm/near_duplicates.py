@@ -39,7 +39,7 @@ class DuplicateRules:
 
     shingle: int = 5
     percent: int = 80
-    rounds: int = 2
+    rounds: int = 4
 
 
 def shingle_set(text: Column, size: int) -> Column:
@@ -82,17 +82,21 @@ def signatures(sets: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([sign(one) for one in sets], columns=["keys", "marks"])
 
 
-def _close(a: str, b: str, percent: int) -> Column:
-    """True unless the marks differ in more components than sets of this similarity ever do."""
-    differs = (1 - percent / 100) * (1 - 2**-4)
-    most = COMPONENTS * differs + 4.7 * (COMPONENTS * differs * (1 - differs)) ** 0.5
+def _differing(a: Column, b: Column) -> Column:
+    """Number of components in which two signatures' marks differ."""
     count = F.lit(0)
     for i in range(COMPONENTS // PER_LONG):
-        x = F.get(F.col(a), F.lit(i)).bitwiseXOR(F.get(F.col(b), F.lit(i)))
+        x = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
         x = x.bitwiseOR(F.shiftright(x, 1))
         x = x.bitwiseOR(F.shiftright(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
         count = count + F.bit_count(x)
-    return count <= int(most)
+    return count
+
+
+def _most_differing(percent: int) -> int:
+    """Sets of this similarity practically never differ in more components."""
+    differs = (1 - percent / 100) * (1 - 2**-4)
+    return int(COMPONENTS * differs + 4.7 * (COMPONENTS * differs * (1 - differs)) ** 0.5)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -116,15 +120,20 @@ def _similar_size(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _promising(grouped: DataFrame, percent: int) -> DataFrame:
-    """One partner in another group for each set: the one it shares most keys with."""
-    ends = grouped.groupBy("key").agg(F.min(F.struct("group", "node", "n", "marks")).alias("low"),
-                                      F.max(F.struct("group", "node", "n", "marks")).alias("high")).where("low.group <> high.group")
+def _promising(grouped: DataFrame, percent: int, turn: int) -> DataFrame:
+    """One partner in another group for each set: the likeliest of those its keys propose.
+
+    Every key proposes a set of each of two groups, drawn anew in each turn.
+    """
+    drawn = F.struct(F.xxhash64(F.lit(turn), "key", "group").alias("by_group"), F.xxhash64(F.lit(turn), "key", "node").alias("by_node"),
+                     "group", "node", "n", "marks")
+    ends = grouped.groupBy("key").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low.group <> high.group")
     met = grouped.join(ends, "key").withColumn("other", F.when(F.col("group") == F.col("low.group"), F.col("high")).otherwise(F.col("low")))
-    counted = met.where(
-        _similar_size("n", "other.n", percent) & _close("marks", "other.marks", percent)).groupBy("node", F.col("other.node").alias("partner")).count()
-    return counted.groupBy("node").agg(F.max_by("partner", F.struct("count", "partner")).alias("b")).select(
-        F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
+    near = met.where(_similar_size("n", "other.n", percent)).select(
+        "node", F.col("other.node").alias("partner"), _differing(F.col("marks"), F.col("other.marks")).alias("differing"))
+    best = near.where(F.col("differing") <= _most_differing(percent)).groupBy("node").agg(
+        F.min_by("partner", F.struct("differing", "partner")).alias("b"))
+    return best.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
 
 
 def _remaining(grouped: DataFrame, percent: int) -> DataFrame:
@@ -140,7 +149,7 @@ def _remaining(grouped: DataFrame, percent: int) -> DataFrame:
     everyone = split.select("key", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"), F.col("marks").alias("marks_b"), "largest")
     return outside.join(everyone, "key").where(
         (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("largest")) | (F.col("a") > F.col("b")))
-        & _similar_size("n_a", "n_b", percent) & _close("marks_a", "marks_b", percent)
+        & _similar_size("n_a", "n_b", percent) & (_differing(F.col("marks_a"), F.col("marks_b")) <= _most_differing(percent))
     ).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -174,7 +183,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     links = None
     for step in range(rules.rounds + 1):
-        pairs = (_promising if step < rules.rounds else _remaining)(_grouped(shared, links), rules.percent)
+        grouped = _grouped(shared, links)
+        pairs = _promising(grouped, rules.percent, step) if step < rules.rounds else _remaining(grouped, rules.percent)
         found = stored(_linked(pairs, sets, rules.percent), "duplicate_links")
         links = found if links is None else links.union(found)
     groups = rows.select("id", "n", "node").join(stored(components(links), "duplicate_groups"), "node", "left").withColumn("group", F.coalesce("component", "node"))
