@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tickerlake.llm.components import components
 from tickerlake.llm.tables import stored
@@ -55,7 +56,7 @@ def shingle_set(text: Column, size: int) -> Column:
     return once(hashes, runs)
 
 
-@F.pandas_udf("keys array<bigint>, marks array<bigint>")
+@F.pandas_udf(StructType([StructField(name, ArrayType(LongType())) for name in ("keys", "marks")]))
 def signatures(sets: pd.Series) -> pd.DataFrame:
     """``keys`` under which a set meets all others with at most one error in a chunk, and
     ``marks``, four bits of every component."""
