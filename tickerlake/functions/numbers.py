@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^-?[0-9][0-9.]*(,[0-9]+)?$"
-PERCENT_PATTERN = r"^-?[0-9][0-9.]*(,[0-9]+)?%?$"
+NUMBER_PATTERN = r"^-?[0-9][0-9.]*(,[0-9]+)?\z"
+PERCENT_PATTERN = r"^-?[0-9][0-9.]*(,[0-9]+)?%?\z"
 
 MISSING = "missing"
 MALFORMED = "malformed"

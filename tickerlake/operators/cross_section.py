@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.lookups import sized_broadcast
 from tickerlake.schema import METRICS
 
 
@@ -41,7 +40,7 @@ def metric_outliers_per_day(daily: DataFrame, z: float = 3.0) -> DataFrame:
     stats = long.groupBy("date", "metric").agg(
         F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_sd")
     ).where(F.col("_sd") > 0)
-    joined = long.join(sized_broadcast(stats), ["date", "metric"])
+    joined = long.join(stats, ["date", "metric"])
     zscore = (F.col("value") - F.col("_mean")) / F.col("_sd")
     return joined.where(F.abs(F.col("value") - F.col("_mean")) > F.lit(float(z)) * F.col("_sd")).select(
         "date", "ticker", "metric", "value", zscore.alias("zscore")
@@ -56,7 +55,7 @@ def exact_median(c: str) -> Column:
 def impute_missing_metrics(daily: DataFrame) -> DataFrame:
     """Fill each null metric with that day's cross-sectional median."""
     fills = daily.groupBy("date").agg(*[exact_median(m).alias(f"_fill_{m}") for m in METRICS])
-    joined = daily.join(sized_broadcast(fills), "date", "left")
+    joined = daily.join(fills, "date", "left")
     replaced = [
         (F.col(m).isNull() & F.col(f"_fill_{m}").isNotNull()).cast("int") for m in METRICS
     ]
@@ -73,7 +72,7 @@ def impute_missing_metrics(daily: DataFrame) -> DataFrame:
 def segment_daily_medians(daily: DataFrame, companies: DataFrame) -> DataFrame:
     """Per listing segment and day: joined tickers and median PL, PVP, DivYield, ROE."""
     dim = companies.select(F.col("ticker").alias("_dim_ticker"), "cod_listagem")
-    joined = daily.join(sized_broadcast(dim), daily["ticker"] == F.col("_dim_ticker"))
+    joined = daily.join(dim, daily["ticker"] == F.col("_dim_ticker"))
     return joined.groupBy("cod_listagem", "date").agg(
         F.count(F.lit(1)).alias("tickers"),
         *[exact_median(m).alias(f"median_{m}") for m in ("PL", "PVP", "DivYield", "ROE")],
@@ -121,7 +120,7 @@ def metric_correlations(current: DataFrame) -> DataFrame:
     paired = a.join(b, (F.col("ticker") == F.col("_tb")) & (F.col("_ia") < F.col("_ib")))
     stats = paired.groupBy("metric_a", "metric_b").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("a", "b").alias("_corr"),
+        F.covar_pop("a", "b").alias("_cab"),
         F.var_pop("a").alias("_va"),
         F.var_pop("b").alias("_vb"),
     )
@@ -130,4 +129,4 @@ def metric_correlations(current: DataFrame) -> DataFrame:
     joined = names.join(stats, ["metric_a", "metric_b"], "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     valid = (n >= 3) & (F.col("_va") > 0) & (F.col("_vb") > 0)
-    return joined.select("metric_a", "metric_b", n.alias("n"), F.when(valid, F.col("_corr")).alias("corr"))
+    return joined.select("metric_a", "metric_b", n.alias("n"), F.when(valid, F.col("_cab") / F.sqrt(F.col("_va")) / F.sqrt(F.col("_vb"))).alias("corr"))

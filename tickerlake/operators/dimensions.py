@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.text import strip_whitespace
-from tickerlake.operators.lookups import sized_broadcast
 from tickerlake.operators.snapshots import epoch_micros
 
 
@@ -53,7 +52,7 @@ def point_in_time_segment(snapshots: DataFrame, stocks: DataFrame) -> DataFrame:
         & (F.col("valid_to").isNull() | (F.col("LOADED_DATE") < F.col("valid_to")))
     )
     joined = snapshots.select("ticker", "LOADED_DATE", "Cotacao").join(
-        sized_broadcast(intervals), cond, "left"
+        intervals, cond, "left"
     )
     return joined.select("ticker", "LOADED_DATE", "Cotacao", "cod_listagem", "segment_since")
 
@@ -114,14 +113,14 @@ def ticker_coverage_per_day(snapshots: DataFrame, companies: DataFrame) -> DataF
     ).distinct()
     n_listed = listed.agg(F.count(F.lit(1)).alias("listed")).scalar()
     seen = snapshots.select("date", "ticker").distinct()
-    flagged = seen.join(sized_broadcast(listed), seen["ticker"] == F.col("_dim_ticker"), "left")
+    flagged = seen.join(listed, seen["ticker"] == F.col("_dim_ticker"), "left")
     agg = flagged.groupBy("date").agg(
         F.count(F.lit(1)).alias("tickers_seen"),
         F.count("_dim_ticker").alias("known"),
     )
     return agg.select(
         "date", "tickers_seen", "known", n_listed.alias("listed"),
-        (F.col("known") / n_listed).alias("coverage"),
+        F.try_divide(F.col("known"), n_listed).alias("coverage"),
     )
 
 
@@ -137,7 +136,6 @@ def listing_changes(snapshots: DataFrame) -> DataFrame:
     links = days.select(
         "date", F.lag("date").over(order).alias("prev_date"), F.lead("date").over(order).alias("next_date")
     )
-    links = sized_broadcast(links)
     with_links = pairs.join(links, "date")
     prev_pairs = pairs.select(F.col("date").alias("_d"), F.col("ticker").alias("_t"))
     added = with_links.where(F.col("prev_date").isNotNull()).join(
@@ -159,7 +157,7 @@ def calendar_gap_report(bronze: DataFrame, calendar: DataFrame) -> DataFrame:
         F.to_date("LOADED_DATE").alias("date")
     ).agg(F.count(F.lit(1)).alias("rows"))
     days = calendar.select(F.col("data").cast("date").alias("date"))
-    return per_day.join(sized_broadcast(days), "date", "left_anti")
+    return per_day.join(days, "date", "left_anti")
 
 
 def unmatched_tickers_report(bronze: DataFrame, companies: DataFrame) -> DataFrame:
@@ -171,5 +169,5 @@ def unmatched_tickers_report(bronze: DataFrame, companies: DataFrame) -> DataFra
     )
     dim = companies.where(F.col("ticker").isNotNull()).select(F.col("ticker").alias("_dim_ticker")).distinct()
     return per_ticker.join(
-        sized_broadcast(dim), per_ticker["Papel"] == F.col("_dim_ticker"), "left_anti"
+        dim, per_ticker["Papel"] == F.col("_dim_ticker"), "left_anti"
     )

@@ -5,9 +5,9 @@ key matches nothing) and do not deduplicate the dimension, so a repeated dimensi
 key repeats fact rows. The dimension is projected to its key and the columns it
 contributes before the join.
 
-The dimension is broadcast only after a bounded count proves it small; otherwise
-the join is left to Spark's shuffle join, with adaptive execution splitting skewed
-partitions (one blue-chip ticker holds a large share of the fact rows).
+Adaptive execution picks the join by measured size: a small dimension is broadcast,
+otherwise skewed partitions are split (one blue-chip ticker holds a large share of the
+fact rows).
 """
 
 from __future__ import annotations
@@ -17,28 +17,11 @@ from pyspark.sql import functions as F
 
 from tickerlake.schema import UNKNOWN_COMPANY_KEY
 
-# Largest dimension (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+def _left_lookup(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str) -> DataFrame:
+    return fact.join(dim, fact_key == dim[dim_key], "left").drop(dim[dim_key])
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` when its size is proven bounded, else ``dim`` unchanged."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
-
-def _left_lookup(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str,
-                 broadcast_limit: int | None) -> DataFrame:
-    right = dim if broadcast_limit is None else sized_broadcast(dim, broadcast_limit)
-    return fact.join(right, fact_key == right[dim_key], "left").drop(right[dim_key])
-
-
-def lookup_company(bronze: DataFrame, companies: DataFrame,
-                   broadcast_limit: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_company(bronze: DataFrame, companies: DataFrame) -> DataFrame:
     """Adds ``fk_empresas`` and ``cod_listagem`` on ``Papel = ticker`` (exact match).
 
     Unmatched and null tickers keep their row with the unknown-company key 999999
@@ -49,7 +32,7 @@ def lookup_company(bronze: DataFrame, companies: DataFrame,
         F.col("pk_empresas").cast("long").alias("fk_empresas"),
         F.col("cod_listagem").cast("string").alias("cod_listagem"),
     )
-    joined = _left_lookup(bronze, dim, bronze["Papel"], "_dim_ticker", broadcast_limit)
+    joined = _left_lookup(bronze, dim, bronze["Papel"], "_dim_ticker")
     return fill_unknown_key(joined, "fk_empresas")
 
 
@@ -58,18 +41,16 @@ def fill_unknown_key(df: DataFrame, key: str, sentinel: int = UNKNOWN_COMPANY_KE
     return df.withColumn(key, F.coalesce(F.col(key), F.lit(sentinel)).cast("long"))
 
 
-def lookup_calendar(silver: DataFrame, calendar: DataFrame,
-                    broadcast_limit: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_calendar(silver: DataFrame, calendar: DataFrame) -> DataFrame:
     """Adds ``pk_calendario`` on ``date = data``; null when the day is missing."""
     dim = calendar.select(
         F.col("data").cast("date").alias("_dim_day"),
         F.col("pk_calendario").cast("long").alias("pk_calendario"),
     )
-    return _left_lookup(silver, dim, silver["date"], "_dim_day", broadcast_limit)
+    return _left_lookup(silver, dim, silver["date"], "_dim_day")
 
 
-def lookup_stock(fact: DataFrame, stocks: DataFrame, columns=(),
-                 broadcast_limit: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_stock(fact: DataFrame, stocks: DataFrame, columns=()) -> DataFrame:
     """Left join to the stock list on ``Papel = ticker``.
 
     Only the key and the requested columns that the fact lacks are taken from the
@@ -78,4 +59,4 @@ def lookup_stock(fact: DataFrame, stocks: DataFrame, columns=(),
     """
     extra = [c for c in columns if c not in fact.columns]
     dim = stocks.select(F.col("ticker").alias("_dim_ticker"), *extra)
-    return _left_lookup(fact, dim, fact["Papel"], "_dim_ticker", broadcast_limit)
+    return _left_lookup(fact, dim, fact["Papel"], "_dim_ticker")

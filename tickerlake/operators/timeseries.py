@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.lookups import sized_broadcast
 
 
 def _day(d):
@@ -89,14 +88,13 @@ def price_trend_slope(daily: DataFrame, start, end) -> DataFrame:
         F.var_pop("y").alias("_vy"),
         F.avg("x").alias("_mx"),
         F.avg("y").alias("_my"),
-        F.corr("x", "y").alias("_r"),
     ).where(F.col("_dates") >= 2)
     slope = F.col("_cxy") / F.col("_vx")
     return agg.select(
         "ticker",
         slope.alias("slope"),
         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
-        F.when(F.col("_vy") > 0, F.col("_r") * F.col("_r")).alias("r2"),
+        F.when(F.col("_vy") > 0, F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))).alias("r2"),
         "observations",
     )
 
@@ -138,7 +136,7 @@ def forward_filled_price_panel(daily: DataFrame, calendar: DataFrame, start, end
     days = calendar.select(F.col("data").cast("date").alias("day")).where(
         F.col("day").between(lo, hi)
     ).distinct()
-    return spans.join(sized_broadcast(days), "day").select("ticker", "day", "Cotacao", "source_date")
+    return spans.join(days, "day").select("ticker", "day", "Cotacao", "source_date")
 
 
 def liquid_universe(daily: DataFrame, start, end, min_liquidity: float = 1_000_000) -> DataFrame:

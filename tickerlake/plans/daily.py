@@ -37,8 +37,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tickerlake.operators.lookups import sized_broadcast
-from tickerlake.operators.typing import malformed_metric_rows
+from tickerlake.operators.typing import malformed_cells, malformed_metric_rows
 from tickerlake.plans import layers
 from tickerlake.schema import BRONZE_SCHEMA, EXPORT_PREFIX, SILVER_COLUMNS, SILVER_SCHEMA
 from tickerlake.sinks import files as sinks
@@ -64,6 +63,7 @@ class Layout:
     silver_quarantine = property(lambda s: f"{s.root}/silver_quarantine")
     warehouse = property(lambda s: f"{s.root}/warehouse")
     marks = property(lambda s: f"{s.root}/_marks")
+    start_marks = property(lambda s: f"{s.root}/_start_marks")
     export_index = property(lambda s: f"{s.root}/_export_index")
     exports = property(lambda s: f"{s.root}/exports")
     lake = property(lambda s: f"{s.root}/lake")
@@ -156,9 +156,18 @@ def _archive(raw: DataFrame, layout: Layout) -> None:
 
 
 def _batch_mark(spark: SparkSession, layout: Layout, batch: str) -> DataFrame:
-    """Mark of the batches before ``batch``, shaped as a one-column target table."""
-    marks = _read_table(spark, layout.marks, MARKS_TABLE).where(F.col("load_batch") < batch)
-    return marks.select(F.col("mark").alias("LOADED_DATE"))
+    """The warehouse's mark when ``batch`` was first appended, as a one-column target table.
+
+    It is saved then, so a rerun of the batch selects the same rows, even after later days.
+    """
+    def saved() -> DataFrame:
+        return _read_table(spark, layout.start_marks, MARKS_TABLE).where(F.col("load_batch") == batch)
+
+    if saved().isEmpty():
+        others = _read_table(spark, layout.marks, MARKS_TABLE).where(F.col("load_batch") != batch)
+        _write_day(others.agg(F.max("mark").alias("mark")).withColumn("load_batch", F.lit(batch)),
+                   layout.start_marks, "load_batch")
+    return saved().select(F.col("mark").alias("LOADED_DATE"))
 
 
 def _write_marks(spark: SparkSession, layout: Layout, todo: list[str]) -> None:
@@ -179,6 +188,25 @@ def _write_index(rows: DataFrame, layout: Layout) -> None:
     _write_day(rows.select("object_key", "max_date", "source"), layout.export_index, "source")
 
 
+def _index_late_exports(spark: SparkSession, layout: Layout, exports: DataFrame, from_day: str) -> str:
+    """Index export objects that arrived after the lake was built.
+
+    Returns the first day whose lake partition must be rewritten: ``from_day``, or an
+    earlier day that a late object holds.
+    """
+    index = _read_table(spark, layout.export_index, EXPORT_INDEX).where(F.col("source") == EXISTING_EXPORTS)
+    late = exports.where(F.col("object_key").startswith(layout.export_prefix)).join(index, "object_key", "left_anti")
+    typed = export_source.typed_export_rows(export_source.object_lines(late, layout.export_prefix)).where(F.col("_ok"))
+    spans = typed.groupBy("object_key").agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
+    found = late.select("object_key").join(spans, "object_key", "left").checkpoint()
+    if found.isEmpty():
+        return from_day
+    rows = found.select("object_key", "max_date", F.lit(EXISTING_EXPORTS).alias("source"))
+    _write_index(index.select("object_key", "max_date", "source").unionByName(rows).checkpoint(), layout)
+    first = found.agg(F.date_format(F.min("min_date"), "yyyy-MM-dd")).first()[0]
+    return min(from_day, first or from_day)
+
+
 def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame | None,
              from_day: str) -> None:
     """Compact the exports into the lake.
@@ -191,6 +219,8 @@ def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame |
     their files.
     """
     lake_exists = _read_or_none(spark, layout.lake) is not None
+    if lake_exists and existing_exports is not None:
+        from_day = _index_late_exports(spark, layout, existing_exports, from_day)
     own_paths = [f"{layout.exports}/{layout.export_prefix}*"]
     objects = existing_exports
     if lake_exists:
@@ -201,7 +231,7 @@ def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame |
         own_paths = [r.object_key for r in keys.where(F.col("source") != EXISTING_EXPORTS).collect()]
         if objects is not None:
             wanted = keys.where(F.col("source") == EXISTING_EXPORTS).select("object_key")
-            objects = objects.join(sized_broadcast(wanted), "object_key", "left_semi")
+            objects = objects.join(wanted, "object_key", "left_semi")
     parts = []
     if own_paths:
         parts.append(export_source.scan_export_paths(spark, own_paths))
@@ -267,7 +297,8 @@ def _run_steps(spark: SparkSession, landed: DataFrame, companies: DataFrame, lay
                 bronze = _read_table(spark, layout.bronze, BRONZE_TABLE).where(F.col("run_day").isin(todo))
                 _write_day(malformed_metric_rows(bronze).withColumn("run_day", _load_day()),
                            layout.silver_quarantine)
-                silver = layers.bronze_to_silver(bronze, companies, curated).withColumn(
+                # Rows with a malformed cell are quarantined and go no further.
+                silver = layers.bronze_to_silver(bronze.where(F.size(malformed_cells()) == 0), companies, curated).withColumn(
                     "run_day", F.date_format("date", "yyyy-MM-dd")
                 )
                 _write_day(silver, layout.silver)

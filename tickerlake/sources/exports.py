@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.numbers import PERCENT_PATTERN, parse_number
 from tickerlake.functions.text import strip_whitespace
-from tickerlake.operators.lookups import sized_broadcast
 from tickerlake.operators.partitioning import spread_over_slots
 from tickerlake.schema import EXPORT_PREFIX, SILVER_COLUMNS
 
 # One field after its ";" separator: a quoted run (with "" escapes) or plain text.
-_FIELD_PATTERN = r';("(?:[^"]|"")*"|[^;]*)'
+_FIELD_PATTERN = r';("[^"]*+(?:""[^"]*+)*+"|[^;]*)'
 
 # Dot-decimal numbers as exports write them, including the non-finite spellings.
-_DOT_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(NaN|nan|-?Infinity|-?inf)$"
+_DOT_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^(NaN|nan|-?Infinity|-?inf)\z"
 
 _LONGS = ("fk_empresas",)
 _STRINGS = ("cod_listagem", "Papel")
@@ -187,7 +186,7 @@ def scan_export_paths(spark: SparkSession, paths) -> DataFrame:
     headers = headers.withColumn("header_names", header_names("header")).withColumn(
         "header_pos", header_positions("header_names")
     )
-    return data.join(sized_broadcast(headers), "object_key", "inner").select(
+    return data.join(headers, "object_key", "inner").select(
         "object_key", "header", "header_names", "header_pos", "line_no", "line"
     )
 
