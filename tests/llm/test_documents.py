@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 
@@ -78,6 +79,22 @@ def test_near_duplicates_equal_brute_force(spark):
         key: (len(sets[key]), group[key]) for key in sets}
 
 
+def test_exhaustive_step_finds_every_link(spark):
+    random = Random(3)
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join(random.choice("xyz") * 3 if random.random() < share else w for w in base)
+             for share in (0.02, 0.06, 0.1) for _ in range(25)]
+    sets = [{tuple(w[i:i + 2]) for i in range(len(w) - 1)} for w in map(str.split, texts)]
+    lowest = list(range(len(texts)))
+    for _ in texts:
+        lowest = [min(lowest[j] for j in range(len(texts)) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]))
+                  for i in range(len(texts))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates(table, rules=DuplicateRules(shingle=2, rounds=0)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(lowest))
+    assert 1 < len(set(lowest)) < len(texts)
+
+
 def test_near_duplicates_of_odd_rows(docs):
     found = near_duplicates(docs).collect()
     assert len(found) == len(ODD)

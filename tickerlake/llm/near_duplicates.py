@@ -10,7 +10,9 @@ Sets that share a key, and whose whole signatures (4 bits a component) are not f
 than chance allows at the threshold, are candidates and are compared in full. Groups may be huge, so their
 pairs are not enumerated: in each round every set is compared with one promising set of another
 group, and the groups found are merged. A last step compares whatever still shares a key
-across groups, so no link that could join two groups is missed.
+across groups, so no link that could join two groups is missed. There, parity sketches (Mitzenmacher,
+Pagh and Pham, 2014) rule out sets that are surely too different: flipping one bit for every
+shingle leaves two sketches that differ in no more bits than the sets have different shingles.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from tickerlake.llm.text import lower_ascii, once, split_words
 
 CHUNKS, CHUNK = 8, 5
 COMPONENTS, PER_LONG = 80, 16
+PARITY_BITS = 1024
 # Shingles hashed at a time, which bounds the memory that a very long text takes.
 BLOCK = 20_000
 
@@ -56,10 +59,10 @@ def shingle_set(text: Column, size: int) -> Column:
     return once(hashes, runs)
 
 
-@F.pandas_udf(StructType([StructField(name, ArrayType(LongType())) for name in ("keys", "marks")]))
+@F.pandas_udf(StructType([StructField(name, ArrayType(LongType())) for name in ("keys", "marks", "parity")]))
 def signatures(sets: pd.Series) -> pd.DataFrame:
-    """``keys`` under which a set meets all others with at most one error in a chunk, and
-    ``marks``, four bits of every component."""
+    """``keys`` under which a set meets all others with at most one error in a chunk,
+    ``marks``, four bits of every component, and the set's ``parity`` sketch."""
     random = np.random.default_rng(20)
     factors = random.integers(0, 2**63, (COMPONENTS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     offsets = random.integers(0, 2**63, (COMPONENTS, 1), dtype=np.uint64)
@@ -67,7 +70,7 @@ def signatures(sets: pd.Series) -> pd.DataFrame:
     words = np.uint64(2) ** (np.uint64(16) * np.arange(CHUNK - 1, dtype=np.uint64))
     nibbles = np.uint64(2) ** (np.uint64(4) * np.arange(PER_LONG, dtype=np.uint64))
 
-    def sign(one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def sign(one: np.ndarray) -> tuple[np.ndarray, ...]:
         values = np.asarray(one).astype(np.int64).view(np.uint64)
         lowest = np.full(COMPONENTS, 2**32 - 1, dtype=np.uint64)
         for start in range(0, len(values), BLOCK):
@@ -78,9 +81,11 @@ def signatures(sets: pd.Series) -> pd.DataFrame:
         chunks = (lowest[: CHUNKS * CHUNK] & np.uint64(0xFFFF)).reshape(CHUNKS, CHUNK)
         left = [np.delete(chunks, i, axis=1) @ words for i in range(CHUNK)]
         marks = (lowest & np.uint64(0xF)).reshape(-1, PER_LONG) @ nibbles
-        return ((np.array(left) * factors[0]) ^ salts).ravel().view(np.int64), marks.view(np.int64)
+        places = (values * factors[0]) >> np.uint64(54)
+        parity = np.packbits(np.bincount(places.astype(np.int64), minlength=PARITY_BITS) & 1)
+        return ((np.array(left) * factors[0]) ^ salts).ravel().view(np.int64), marks.view(np.int64), parity.view(np.int64)
 
-    return pd.DataFrame([sign(one) for one in sets], columns=["keys", "marks"])
+    return pd.DataFrame([sign(one) for one in sets], columns=["keys", "marks", "parity"])
 
 
 def _differing(a: Column, b: Column) -> Column:
@@ -94,6 +99,14 @@ def _differing(a: Column, b: Column) -> Column:
     return count
 
 
+def _surely_apart(a: str, b: str, percent: int) -> Column:
+    """Whether the parity sketches prove two sets less similar than ``percent``."""
+    flipped = F.lit(0)
+    for i in range(PARITY_BITS // 64):
+        flipped = flipped + F.bit_count(F.get(f"parity_{a}", F.lit(i)).bitwiseXOR(F.get(f"parity_{b}", F.lit(i))))
+    return (100 + percent) * flipped > (100 - percent) * (F.col(f"n_{a}") + F.col(f"n_{b}"))
+
+
 def _most_differing(percent: int) -> int:
     """Sets of this similarity practically never differ in more components."""
     differs = (1 - percent / 100) * (1 - 2**-4)
@@ -137,20 +150,24 @@ def _promising(grouped: DataFrame, percent: int, turn: int) -> DataFrame:
     return best.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
 
 
-def _remaining(grouped: DataFrame, percent: int) -> DataFrame:
-    """All pairs under a key that lie in different groups.
+def _remaining(grouped: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """All pairs in different groups that share a key and may be similar enough.
 
     A key's largest group is never compared with itself, so a key is cheap once nearly all
-    of its sets belong together.
+    of its sets belong together. A pair appears under the smallest of its common keys only.
     """
     sizes = grouped.groupBy("key", "group").count().groupBy("key").agg(
         F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    split = grouped.join(sizes.select("key", "largest"), "key")
-    outside = split.where("group <> largest").select("key", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("n").alias("n_a"), F.col("marks").alias("marks_a"))
-    everyone = split.select("key", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"), F.col("marks").alias("marks_b"), "largest")
-    return outside.join(everyone, "key").where(
+    split = grouped.join(sizes.select("key", "largest"), "key").join(profiles, "node")
+
+    def side(name: str) -> list[Column]:
+        return [F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("group", "n", "marks", "keys", "parity")]]
+
+    outside = split.where("group <> largest").select("key", *side("a"))
+    return outside.join(split.select("key", "largest", *side("b")), "key").where(
         (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("largest")) | (F.col("a") > F.col("b")))
         & _similar_size("n_a", "n_b", percent) & (_differing(F.col("marks_a"), F.col("marks_b")) <= _most_differing(percent))
+        & ~_surely_apart("a", "b", percent) & (F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key"))
     ).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -182,10 +199,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = named.join(wanted, "id").select("node", shingle_set(F.col("text"), rules.shingle).alias("shingles"))
     sets = stored(texts.where(F.xxhash64("shingles") == F.col("node")).dropDuplicates(["node"]), "duplicate_sets")
 
+    profiles = rows.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "keys", "parity")
+
     links = None
     for step in range(rules.rounds + 1):
         grouped = _grouped(shared, links)
-        pairs = _promising(grouped, rules.percent, step) if step < rules.rounds else _remaining(grouped, rules.percent)
+        pairs = _promising(grouped, rules.percent, step) if step < rules.rounds else _remaining(grouped, profiles, rules.percent)
         found = stored(_linked(pairs, sets, rules.percent), "duplicate_links")
         links = found if links is None else links.union(found)
     groups = rows.select("id", "n", "node").join(stored(components(links), "duplicate_groups"), "node", "left").withColumn("group", F.coalesce("component", "node"))
