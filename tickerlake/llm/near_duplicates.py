@@ -31,7 +31,7 @@ from tickerlake.llm.text import lower_ascii, once, split_words
 
 CHUNKS, CHUNK = 8, 5
 COMPONENTS, PER_LONG = 80, 16
-PARITY_BITS = 1024
+PARITY_BITS = 1024  # the ten highest bits of a hash choose one
 # Shingles hashed at a time, which bounds the memory that a very long text takes.
 BLOCK = 20_000
 
@@ -43,7 +43,7 @@ class DuplicateRules:
 
     shingle: int = 5
     percent: int = 80
-    rounds: int = 4
+    rounds: int = 2
 
 
 def shingle_set(text: Column, size: int) -> Column:
@@ -101,9 +101,9 @@ def _differing(a: Column, b: Column) -> Column:
 
 def _surely_apart(a: str, b: str, percent: int) -> Column:
     """Whether the parity sketches prove two sets less similar than ``percent``."""
-    flipped = F.lit(0)
-    for i in range(PARITY_BITS // 64):
-        flipped = flipped + F.bit_count(F.get(f"parity_{a}", F.lit(i)).bitwiseXOR(F.get(f"parity_{b}", F.lit(i))))
+    # Written out word by word, the join's code would be too long for the JVM to compile.
+    bits = F.zip_with(f"parity_{a}", f"parity_{b}", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    flipped = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     return (100 + percent) * flipped > (100 - percent) * (F.col(f"n_{a}") + F.col(f"n_{b}"))
 
 
