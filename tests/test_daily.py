@@ -97,3 +97,15 @@ def test_export_index_records_each_exports_greatest_date(spark, small_tables, sc
     keys = [r.object_key for r in exports.where(F.col("object_key").startswith("raw-data/fato_acoes_")).collect()]
     assert sorted(existing) == sorted(keys)
     assert max(d for d in existing.values() if d) == max(r[2] for r in expected_lake(small_tables) if r[2])
+
+
+def test_export_lines_that_fail_typing_are_quarantined(spark, small_tables, scratch):
+    layout, landed, companies, exports = _deploy(spark, small_tables, scratch)
+    header = F.substring_index("body", "\n", 1)
+    # A made-up export whose only line has no numbers where numbers belong.
+    broken = exports.where(F.col("object_key").startswith(layout.export_prefix)).limit(1).withColumn(
+        "body", F.concat(header, F.lit("\n" + "x;" * 30))).withColumn("object_key", F.lit(f"{layout.export_prefix}_broken.csv"))
+    day = _days(landed)[-1].isoformat()
+    daily.daily_run(spark, landed, companies, layout, day, CURATED, exports.unionByName(broken))
+    found = spark.read.parquet(layout.export_quarantine).where(F.col("object_key").endswith("_broken.csv")).collect()
+    assert [(r.line, r.reason) for r in found] == [("x;" * 30, "typing_failed")]

@@ -122,6 +122,16 @@ def test_latin1_page_keeps_accents_and_bad_utf8_is_quarantined(spark):
     assert {r.page_key: r.reason for r in quarantine.collect()} == {"bad": "undecodable"}
 
 
+def test_pages_in_windows_and_latin9_charsets(spark):
+    pages, quarantine = land_pages(landed(spark, [
+        ("windows", "Windows-1252", "“Cotação” – 10 €".encode("cp1252")),
+        ("latin9", "ISO-8859-15", "Cotação 10 € Š".encode("iso8859-15")),
+        ("undefined", "cp1252", b"a\x81b"),
+    ]))
+    assert {r.page_key: r.html for r in pages.collect()} == {"windows": "“Cotação” – 10 €", "latin9": "Cotação 10 € Š"}
+    assert {r.page_key: r.reason for r in quarantine.collect()} == {"undefined": "undecodable"}
+
+
 def test_audit_statuses_and_counts(spark):
     short = row("SHRT3")[:-1]
     headers = [h for h in HEADERS if h != "ROE"]

@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 PEER_FEATURES = ("PL", "PVP", "ROE", "DivYield")
 
 
-def standardize(df: DataFrame, features, id_col: str = "ticker") -> DataFrame:
+def standardize(df: DataFrame, features, id_col: str = "ticker", fill: bool = False) -> DataFrame:
     """``id_col`` plus ``z``: the features as (value - mean) / population std (0 if std 0).
 
-    Rows with a null feature are dropped first; the statistics are one global
-    aggregate row read back as scalar subqueries.
+    Rows with a null feature are dropped first or, with ``fill``, kept with the mean in
+    its place; the statistics are one global aggregate row read back as scalar subqueries.
     """
     rows = df
-    for f in features:
-        rows = rows.where(F.col(f).isNotNull())
+    if not fill:
+        for f in features:
+            rows = rows.where(F.col(f).isNotNull())
     stats = rows.agg(
         *[F.avg(f).alias(f"m_{f}") for f in features],
         *[F.stddev_pop(f).alias(f"s_{f}") for f in features],
@@ -36,7 +37,7 @@ def standardize(df: DataFrame, features, id_col: str = "ticker") -> DataFrame:
     for f in features:
         mean = stats.select(f"m_{f}").scalar()
         sd = stats.select(f"s_{f}").scalar()
-        zs.append(F.when(sd > 0, (F.col(f) - mean) / sd).otherwise(F.lit(0.0)))
+        zs.append(F.coalesce(F.when(sd > 0, (F.col(f) - mean) / sd), F.lit(0.0)))
     return rows.select(id_col, F.array(*zs).alias("z"))
 
 
@@ -137,14 +138,14 @@ def fundamentals_clusters(current: DataFrame, k: int = 6, seed: int = 7,
                           features=CLUSTER_FEATURES) -> DataFrame:
     """K-means clusters of current tickers over standardised fundamentals.
 
-    Uses Spark MLlib's distributed k-means (k-means|| initialisation) on tickers
-    that have every feature; returns ``ticker, cluster, distance`` where distance
+    Uses Spark MLlib's distributed k-means (k-means|| initialisation) on every ticker,
+    a missing feature counting as average; returns ``ticker, cluster, distance`` where distance
     is to the assigned centre in standardised units.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
-    pts = standardize(current, features).withColumn("features", array_to_vector("z")).checkpoint()
+    pts = standardize(current, features, fill=True).withColumn("features", array_to_vector("z")).checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(pts)
     centers = model.clusterCenters()
     assigned = model.transform(pts)

@@ -66,6 +66,7 @@ class Layout:
     start_marks = property(lambda s: f"{s.root}/_start_marks")
     export_index = property(lambda s: f"{s.root}/_export_index")
     exports = property(lambda s: f"{s.root}/exports")
+    export_quarantine = property(lambda s: f"{s.root}/export_quarantine")
     lake = property(lambda s: f"{s.root}/lake")
     run_log = property(lambda s: f"{s.root}/_run_log")
 
@@ -216,7 +217,8 @@ def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame |
     holds rows dated on or after that day, so a run rewrites only the date
     partitions from its first day on, reading only the exports whose greatest date
     reaches that day (older exports may hold those dates too); other dates keep
-    their files.
+    their files. Lines that fail typing go to the export quarantine, under the first
+    day of the run that read them.
     """
     lake_exists = _read_or_none(spark, layout.lake) is not None
     if lake_exists and existing_exports is not None:
@@ -242,9 +244,10 @@ def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame |
     lines = parts[0]
     for more in parts[1:]:
         lines = lines.unionByName(more)
-    typed = export_source.typed_export_rows(lines).where(F.col("_ok"))
+    every_line = export_source.typed_export_rows(lines).checkpoint()
+    _write_day(export_source.untyped_lines(every_line).withColumn("run_day", F.lit(from_day)), layout.export_quarantine)
+    typed = every_line.where(F.col("_ok"))
     if not lake_exists and existing_exports is not None:
-        typed = typed.checkpoint()
         known = existing_exports.where(F.col("object_key").startswith(layout.export_prefix)).select("object_key")
         top = typed.join(known, "object_key", "left_semi").groupBy("object_key").agg(
             F.max("date").alias("max_date")

@@ -144,6 +144,11 @@ def typed_export_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def untyped_lines(typed: DataFrame) -> DataFrame:
+    """The quarantine of :func:`typed_export_rows`: lines that fail typing, with the reason."""
+    return typed.where(~F.col("_ok")).select("object_key", "line_no", "line", F.lit("typing_failed").alias("reason"))
+
+
 def parse_exports(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> tuple[DataFrame, DataFrame]:
     """``(rows, quarantine)`` of every export object under ``prefix``.
 
@@ -151,11 +156,7 @@ def parse_exports(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> tuple[Data
     holds ``object_key, line_no, line, reason`` for lines that fail typing.
     """
     typed = typed_export_rows(object_lines(objects, prefix))
-    rows = typed.where(F.col("_ok")).select(*SILVER_COLUMNS)
-    quarantine = typed.where(~F.col("_ok")).select(
-        "object_key", "line_no", "line", F.lit("typing_failed").alias("reason")
-    )
-    return rows, quarantine
+    return typed.where(F.col("_ok")).select(*SILVER_COLUMNS), untyped_lines(typed)
 
 
 def scan_export_files(spark: SparkSession, root: str, prefix: str = EXPORT_PREFIX) -> DataFrame:
