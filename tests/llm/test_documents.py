@@ -1,8 +1,10 @@
 """Document operators on small made-up rows, compared with plain Python."""
 
 import hashlib
+import math
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 from random import Random
 
@@ -11,7 +13,7 @@ import pytest
 from tickerlake.llm.disclosure import identifiers, masked, personal_spans, sanitise
 from tickerlake.llm.language_profile import judge_quality, measure_texts
 from tickerlake.llm.license_scan import scan_licenses
-from tickerlake.llm.masked_model import score_documents, train_model
+from tickerlake.llm.masked_model import ModelRules, score_documents, targets, train_model
 from tickerlake.llm.mixture_shards import mixture_shards
 from tickerlake.llm.near_duplicates import DuplicateRules, near_duplicates
 from tickerlake.llm.packing import difference, pack_documents
@@ -186,6 +188,24 @@ def test_model_prefers_the_order_it_learnt(spark):
     assert (scores[3]["n_words"], scores[3]["log_likelihood"], scores[3]["per_word"]) == (0, 0.0, None)
 
 
+def test_model_gives_every_word_a_probability(spark):
+    # Invented words; the last two are not in the corpus, one for each shared class.
+    rare = {f"rare{i}": i + 1 for i in range(9)}
+    text = "red blue " * 50 + " ".join(word for word, n in rare.items() for _ in range(n))
+    model = train_model(spark.createDataFrame([(1, text)], "doc_id long, text string"), rules=ModelRules(least=50, shared=2))
+    unseen = [next(f"new{i}" for i in range(99) if zlib.crc32(f"new{i}".encode()) % 2 == side) for side in (0, 1)]
+    words = ["red", "blue", *rare, *unseen]
+    scores = {r["doc_id"]: r["log_likelihood"] for r in score_documents(
+        spark.createDataFrame([(w, w) for w in words], "doc_id string, text string"), model).collect()}
+    assert sum(map(math.exp, scores.values())) == pytest.approx(1, abs=1e-4)
+    side = zlib.crc32(b"rare8") % 2
+    assert scores["rare8"] - scores[unseen[side]] == pytest.approx(math.log(9), abs=1e-4)
+
+
+def test_every_word_is_predicted_in_one_round():
+    assert sum(targets([5, 0, 2], turn, 2).astype(int) for turn in range(2)).tolist() == [1] * 7
+
+
 def test_base_hash_of_spans_is_reproducible():
     text = "mail a@b.example now"
     spans = ",".join(f"{k}:{a}:{b}" for k, a, b, _ in identifiers(text))

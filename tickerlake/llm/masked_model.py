@@ -4,15 +4,21 @@ A small network sees the two words on either side of a place and predicts the wo
 A document's score is its pseudo-likelihood: the sum, over all its words, of the logarithm of
 the probability that the network gives each word from both sides.
 
-The commonest words of the corpus are classes of their own, all others share hashed classes.
-Training covers every document: each partition masks a seventh of its words and trains its own
-copy of the network in numpy, and the copies are averaged by Spark, weighted by their words.
-The network's size is fixed, so only it ever reaches the driver.
+The vocabulary is every word of the corpus and grows with it. Words that occur often enough are
+leaves of a Huffman tree, and the network decides at each fork on the way to a leaf, so a word
+costs as many decisions as it has bits. Rarer words share hashed leaves; such a word has its
+leaf's probability times its share of the leaf's occurrences, which is joined from a table.
+
+Training predicts every word of every document once: each partition trains its own copy of the
+network in numpy, and the copies are averaged by Spark, weighted by their words. Only the tree's
+words and weights reach the driver.
 """
 
 from __future__ import annotations
 
+import heapq
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,38 +29,46 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.text import split_words
+from tickerlake.llm.tables import stored
 
-
-# Words scored at a time, few enough for their class scores to stay in a processor's cache.
+# Words scored at a time, few enough for their forks to stay in a processor's cache.
 BLOCK = 1024
-# Words whose class a task remembers.
+# Words whose class or count a task remembers.
 KNOWN_WORDS = 500_000
+# Weights averaged together.
+SLICE = 4096
 
 
 @dataclass(frozen=True)
 class ModelRules:
-    """``words`` with classes of their own and ``shared`` classes for the rest; ``side`` words
-    are seen on either side; one word in ``masked`` is predicted in training."""
+    """Words that occur ``least`` times are classes of their own, rarer ones have ``shared``
+    classes; ``side`` words are seen on either side; every round predicts its part of the words."""
 
-    words: int = 128
-    shared: int = 128
+    least: int = 1000
+    shared: int = 1024
     side: int = 2
     width: int = 16
     hidden: int = 32
-    masked: int = 7
     rounds: int = 2
-    rate: float = 0.01
-    batch: int = 512
+    rate: float = 0.05
+    batch: int = 2048
+
+    def shapes(self, classes: int) -> list[tuple[int, int]]:
+        """Word vectors (the last stands for a missing neighbour), a layer and the forks, both with biases."""
+        return [(classes + 1, self.width), (2 * self.side * self.width + 1, self.hidden), (classes - 1, self.hidden + 1)]
 
-    @property
-    def classes(self) -> int:
-        return self.words + self.shared
 
-    @property
-    def shapes(self) -> list[tuple[int, int]]:
-        """Word vectors (the last stands for a missing neighbour), then two layers with biases."""
-        return [(self.classes + 1, self.width), (2 * self.side * self.width + 1, self.hidden), (self.hidden + 1, self.classes)]
+@dataclass(frozen=True)
+class Model:
+    """``common`` words, how often each class occurs, the classes' ``paths`` through the tree, the
+    network's weights, and ``rare``, the table ``(word, log_count)`` of words that share a class."""
+
+    common: list[str]
+    sizes: np.ndarray
+    paths: np.ndarray
+    weights: np.ndarray
+    rare: DataFrame
+    rules: ModelRules
 
 
 class WordClasses(dict):
@@ -62,63 +76,105 @@ class WordClasses(dict):
 
     def __init__(self, common: list[str], rules: ModelRules):
         super().__init__({word: i for i, word in enumerate(common)})
-        self.rules = rules
+        self.common, self.rules, self.most = len(common), rules, len(common) + KNOWN_WORDS
 
     def __missing__(self, word: str) -> int:
-        found = self.rules.words + zlib.crc32(word.encode("utf-8", "surrogatepass")) % self.rules.shared
-        if len(self) < KNOWN_WORDS:
+        found = self.common + zlib.crc32(word.encode("utf-8", "surrogatepass")) % self.rules.shared
+        if len(self) < self.most:
             self[word] = found
         return found
 
 
+def tree_paths(sizes: np.ndarray) -> np.ndarray:
+    """Forks between each class and the root of a Huffman tree, as twice the fork plus the side
+    taken there; -1 fills up shorter paths."""
+    n = len(sizes)
+    heap = [(int(size) + 1, i) for i, size in enumerate(sizes)]
+    heapq.heapify(heap)
+    above = np.full(2 * n - 1, -1, dtype=np.int32)
+    for fork in range(n - 1):
+        (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+        above[left], above[right] = 2 * fork, 2 * fork + 1
+        heapq.heappush(heap, (a + b, n + fork))
+    steps, at = [], above[:n]
+    while (at >= 0).any():
+        steps.append(at)
+        at = np.where(at >= 0, above[n + at // 2], -1)
+    return np.stack(steps, axis=1)
+
+
+def _grouped(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts equal places together, where each group starts, and its place."""
+    # Short integers are sorted by counting, which is much faster.
+    order = np.argsort(places.astype(np.uint16) if places.max(initial=0) < 2**16 else places, kind="stable")
+    places = places[order]
+    starts = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+    return order, starts, places[starts]
+
+
 class Network:
-    def __init__(self, weights: np.ndarray, rules: ModelRules):
-        sizes = np.cumsum([a * b for a, b in rules.shapes])
-        self.weights, self.rules = weights.astype(np.float32), rules
+    def __init__(self, weights: np.ndarray, paths: np.ndarray, rules: ModelRules):
+        shapes = rules.shapes(len(paths))
+        cuts = np.cumsum([a * b for a, b in shapes])[:-1]
+        self.weights, self.paths, self.rules = weights.astype(np.float32), paths, rules
         self.vectors, self.inner, self.outer = (
-            part.reshape(shape) for part, shape in zip(np.split(self.weights, sizes[:-1]), rules.shapes))
-        self.squares = np.zeros_like(self.weights)
-        self.past = [part.reshape(shape) for part, shape in zip(np.split(self.squares, sizes[:-1]), rules.shapes)]
+            part.reshape(shape) for part, shape in zip(np.split(self.weights, cuts), shapes))
+        self.past = [np.zeros(shape, dtype=np.float32) for shape in shapes]
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         seen = self.vectors[around].reshape(len(around), -1)
-        hidden = np.tanh(seen @ self.inner[:-1] + self.inner[-1])
-        # Hidden values lie within 1, so scores stay far below what overflows an exponential.
-        scores = np.clip(hidden @ self.outer[:-1] + self.outer[-1], -60, 60)
-        return seen, hidden, scores
+        hidden = np.ones((len(around), self.rules.hidden + 1), dtype=np.float32)
+        hidden[:, :-1] = np.tanh(seen @ self.inner[:-1] + self.inner[-1])
+        return seen, hidden
+
+    def _forks(self, hidden: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Forks on the words' paths, the side taken at each (1, -1, or 0 after a path's end),
+        the forks' weights, and the scores for that side."""
+        turns = self.paths.take(words, axis=0)
+        forks, sides = turns >> 1, np.where(turns < 0, 0, 1 - 2 * (turns & 1)).astype(np.float32)
+        outer = self.outer.take(forks, axis=0, mode="wrap")
+        return forks, sides, outer, np.clip(sides * (outer @ hidden[:, :, None])[:, :, 0], -60, 60)
 
     def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
-        scores = self._forward(around)[2]
-        return scores[np.arange(len(words)), words] - np.log(np.exp(scores).sum(axis=1))
+        _, sides, _, scores = self._forks(self._forward(around)[1], words)
+        return -(np.log1p(np.exp(-scores)) * np.abs(sides)).sum(axis=1)
 
     def learn(self, around: np.ndarray, words: np.ndarray) -> None:
         """One step of gradient descent with a step size of its own for each weight."""
-        seen, hidden, scores = self._forward(around)
-        wrong = np.exp(scores)
-        wrong /= wrong.sum(axis=1, keepdims=True)
-        wrong[np.arange(len(words)), words] -= 1
-        wrong /= len(words)
-        back = (wrong @ self.outer[:-1].T) * (1 - hidden**2)
-        vectors = np.zeros_like(self.vectors)
-        np.add.at(vectors, around.ravel(), (back @ self.inner[:-1].T).reshape(-1, self.rules.width))
-        steps = (vectors, np.vstack([seen.T @ back, back.sum(axis=0)]), np.vstack([hidden.T @ wrong, wrong.sum(axis=0)]))
-        for weights, past, step in zip((self.vectors, self.inner, self.outer), self.past, steps):
-            past += step**2
-            weights -= self.rules.rate * step / np.sqrt(past + 1e-8)
-
-
-def _seen(texts: Iterable[str], classes: WordClasses, rules: ModelRules) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """The texts' word classes with ``side`` missing neighbours around each text, the places
-    of all words in there, and the number of words of each text."""
-    gap, line, counts = [rules.classes] * rules.side, [], []
-    line += gap
-    for text in texts:
-        words = text.lower().split()
+        seen, hidden = self._forward(around)
+        forks, sides, outer, scores = self._forks(hidden, words)
+        wrong = -sides / (1 + np.exp(scores))
+        back = (wrong[:, None, :] @ outer)[:, 0, :-1] * (1 - hidden[:, :-1] ** 2)
+        order, starts, places = _grouped(around.ravel())
+        vectors = (back @ self.inner[:-1].T).reshape(-1, self.rules.width).take(order, axis=0)
+        self._step(self.vectors, self.past[0], places, np.add.reduceat(vectors, starts))
+        self._step(self.inner, self.past[1], slice(None), np.vstack([seen.T @ back, back.sum(axis=0)]))
+        rows, steps = np.nonzero(sides)
+        order, starts, places = _grouped(forks[rows, steps])
+        rows, steps = rows[order], steps[order]
+        self._step(self.outer, self.past[2], places, np.add.reduceat(wrong[rows, steps][:, None] * hidden.take(rows, axis=0), starts))
+
+    def _step(self, weights: np.ndarray, past: np.ndarray, at: np.ndarray | slice, step: np.ndarray) -> None:
+        past[at] += step**2
+        weights[at] -= self.rules.rate * step / np.sqrt(past[at] + 1e-8)
+
+
+def _seen(texts: list[list[str]], classes: WordClasses, missing: int, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' word classes with ``side`` missing neighbours around each text, and the places
+    of all words in there."""
+    gap = [missing] * side
+    line = gap.copy()
+    for words in texts:
         line += [classes[word] for word in words]
         line += gap
-        counts.append(len(words))
     line = np.array(line, dtype=np.int32)
-    return line, np.flatnonzero(line != rules.classes), counts
+    return line, np.flatnonzero(line != missing)
+
+
+def targets(counts: list[int], turn: int, rounds: int) -> np.ndarray:
+    """Which words of texts with so many words a round predicts; each word has one round."""
+    starts = np.cumsum([0, *counts])[:-1]
+    return (np.arange(sum(counts)) - np.repeat(starts, counts)) % rounds == turn
 
 
 def _around(line: np.ndarray, places: np.ndarray, side: int) -> np.ndarray:
@@ -139,59 +195,101 @@ def _some(texts: pd.Series, characters: int = 1_000_000) -> Iterator[list[str]]:
         yield run
 
 
-def _train(batches: Iterable[pd.DataFrame], common: list[str], weights: np.ndarray, turn: int, rules: ModelRules) -> Iterator[pd.DataFrame]:
-    classes, network = WordClasses(common, rules), Network(weights, rules)
-    random = np.random.default_rng([turn, TaskContext.get().partitionId()])
+def _count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = Counter()
+    for batch in batches:
+        for text in batch["text"]:
+            counts.update(text.lower().split())
+            if len(counts) > KNOWN_WORDS:
+                yield pd.DataFrame({"word": list(counts), "count": list(counts.values())})
+                counts = Counter()
+    if counts:
+        yield pd.DataFrame({"word": list(counts), "count": list(counts.values())})
+
+
+def _train(batches: Iterable[pd.DataFrame], common: list[str], paths: np.ndarray, weights: np.ndarray, turn: int,
+           rules: ModelRules) -> Iterator[pd.DataFrame]:
+    classes, network = WordClasses(common, rules), Network(weights, paths, rules)
     seen = 0
     for batch in batches:
         for texts in _some(batch["text"]):
-            line, places, _ = _seen(texts, classes, rules)
-            places = places[random.integers(0, rules.masked, len(places)) == 0]
+            words = [text.lower().split() for text in texts]
+            line, places = _seen(words, classes, len(paths), rules.side)
+            places = places[targets([len(w) for w in words], turn, rules.rounds)]
             for start in range(0, len(places), rules.batch):
                 some = places[start : start + rules.batch]
                 network.learn(_around(line, some, rules.side), line[some])
             seen += len(places)
     if seen:
-        yield pd.DataFrame({"weights": [network.weights.tolist()], "words": [seen]})
+        slices = [network.weights[at : at + SLICE].tobytes() for at in range(0, len(network.weights), SLICE)]
+        yield pd.DataFrame({"slice": range(len(slices)), "weights": slices, "words": seen})
 
 
-def train_model(docs: DataFrame, text: str = "text", rules: ModelRules = ModelRules()) -> tuple[list[str], np.ndarray]:
-    """The common words and the network's weights, learnt from all texts."""
-    texts = docs.where(F.col(f"`{text}`").isNotNull()).select(F.col(f"`{text}`").alias("text"))
-    counts = texts.select(F.explode(split_words(F.lower("text"))).alias("word")).groupBy("word").count()
-    common = [row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(rules.words).collect()]
-    weights = np.concatenate([np.random.default_rng(7).normal(0, shape[0] ** -0.5, shape).ravel() for shape in rules.shapes])
-    for turn in range(rules.rounds):
-        copies = texts.mapInPandas(partial(_train, common=common, weights=weights, turn=turn, rules=rules), "weights array<float>, words long")
-        mean = copies.select("words", F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(
-            (F.sum(F.col("weight") * F.col("words")) / F.sum("words")).alias("weight"))
-        rows = mean.orderBy("at").collect()
-        weights = np.array([row["weight"] for row in rows]) if rows else weights
-    return common, weights.astype(np.float32)
+def _mean(copies: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(part, dtype=np.float32) * float(words) for part, words in zip(copies["weights"], copies["words"]))
+    mean = (total / copies["words"].sum()).astype(np.float32)
+    return pd.DataFrame({"slice": copies["slice"][:1], "weights": [mean.tobytes()]})
 
 
-def _score(batches: Iterable[pd.DataFrame], common: list[str], weights: np.ndarray, rules: ModelRules) -> Iterator[pd.DataFrame]:
-    classes, network = WordClasses(common, rules), Network(weights, rules)
+def train_model(docs: DataFrame, text: str = "text", rules: ModelRules = ModelRules()) -> Model:
+    """The vocabulary and the network, learnt from all words of all texts."""
+    texts = docs.where(F.col(f"`{text}`").isNotNull()).select(F.col(f"`{text}`").alias("text"))
+    counts = stored(texts.mapInPandas(_count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
+    often = counts.where(F.col("count") >= rules.least).orderBy(F.desc("count"), "word").collect()
+    rare = counts.where(F.col("count") < rules.least)
+    shared = dict(rare.groupBy((F.crc32("word") % rules.shared).alias("class")).agg(F.sum("count")).collect())
+    common = [row["word"] for row in often]
+    sizes = np.array([row["count"] for row in often] + [shared.get(i, 0) for i in range(rules.shared)])
+    paths = tree_paths(sizes)
+    # Forks start undecided, so each word starts at about its share of the corpus.
+    vectors, inner, outer = rules.shapes(len(sizes))
+    random = np.random.default_rng(7)
+    weights = np.concatenate([random.normal(0, 0.1, vectors).ravel(), random.normal(0, inner[0] ** -0.5, inner).ravel(),
+                              np.zeros(outer).ravel()]).astype(np.float32)
+    for turn in range(rules.rounds):
+        copies = texts.mapInPandas(partial(_train, common=common, paths=paths, weights=weights, turn=turn, rules=rules),
+                                   "slice int, weights binary, words long")
+        rows = copies.groupBy("slice").applyInPandas(_mean, "slice int, weights binary").collect()
+        if rows:
+            weights = np.frombuffer(b"".join(row["weights"] for row in sorted(rows)), dtype=np.float32)
+    # A word that occurs once adds nothing to its class's share.
+    return Model(common, sizes, paths, weights, rare.where("count > 1").select("word", F.log("count").alias("log_count")), rules)
+
+
+def _score(batches: Iterable[pd.DataFrame], common: list[str], sizes: np.ndarray, paths: np.ndarray, weights: np.ndarray,
+           rules: ModelRules) -> Iterator[pd.DataFrame]:
+    classes, network = WordClasses(common, rules), Network(weights, paths, rules)
+    # Every shared class keeps the share of one occurrence for words that the corpus lacks.
+    whole = np.where(np.arange(len(sizes)) < len(common), 0, np.log(sizes + 1.0))
+    row = TaskContext.get().partitionId() << 33
     for batch in batches:
-        counts, sums = [], []
+        counts, sums, rare = [], [], []
         for texts in _some(batch["text"]):
-            line, places, words = _seen(texts, classes, rules)
-            each = [network.log_probabilities(_around(line, places[i : i + BLOCK], rules.side), line[places[i : i + BLOCK]])
-                    for i in range(0, len(places), BLOCK)]
+            words = [text.lower().split() for text in texts]
+            line, places = _seen(words, classes, len(paths), rules.side)
+            each = [network.log_probabilities(_around(line, some, rules.side), line[some]) - whole[line[some]]
+                    for some in (places[i : i + BLOCK] for i in range(0, len(places), BLOCK))]
             until = np.concatenate([[0.0], np.cumsum(np.concatenate([[], *each]), dtype=np.float64)])
-            ends = np.cumsum([0, *words])
-            counts += words
+            ends = np.cumsum([0, *map(len, words)])
+            counts += map(len, words)
             sums += (until[ends[1:]] - until[ends[:-1]]).tolist()
-        yield pd.DataFrame({"key": batch["key"], "n_words": counts, "log_likelihood": sums})
+            rare += [" ".join([word for word in some if classes[word] >= len(common)]) for some in words]
+        yield pd.DataFrame({"row": range(row, row + len(batch)), "key": batch["key"], "n_words": counts, "network": sums, "rare": rare})
+        row += len(batch)
 
 
-def score_documents(docs: DataFrame, model: tuple[list[str], np.ndarray], key: str = "doc_id", text: str = "text",
-                    rules: ModelRules = ModelRules()) -> DataFrame:
+def score_documents(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_words, log_likelihood, per_word)`` for every row.
 
-    Null and empty texts have no words, a sum of 0 and no mean. Repeated rows get equal scores.
+    Null and empty texts have no words, a sum of 0 and no mean. Repeated rows get equal scores
+    up to rounding.
     """
     named = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    schema = f"key {named.schema['key'].dataType.simpleString()}, n_words long, log_likelihood double"
-    scored = named.mapInPandas(partial(_score, common=model[0], weights=model[1], rules=rules), schema)
-    return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words")).withColumnRenamed("key", key)
+    schema = f"row long, key {named.schema['key'].dataType.simpleString()}, n_words long, network double, rare string"
+    known = {"common": model.common, "sizes": model.sizes, "paths": model.paths, "weights": model.weights, "rules": model.rules}
+    scored = stored(named.mapInPandas(partial(_score, **known), schema), "model_scores")
+    shares = scored.select("row", F.explode(F.split("rare", " ")).alias("word")).join(model.rare, "word").groupBy("row").agg(
+        F.sum("log_count").alias("shares"))
+    whole = scored.join(shares, "row", "left").withColumn("log_likelihood", F.col("network") + F.coalesce("shares", F.lit(0.0)))
+    return whole.select(F.col("key").alias(key), "n_words", "log_likelihood",
+                        F.try_divide("log_likelihood", "n_words").alias("per_word"))
