@@ -122,6 +122,13 @@ def test_a_name_beside_an_address_is_disclosed(spark):
     assert "Zorvath" not in cleaned[0] and "apple" in cleaned[0] and cleaned[30] == rows[30][1]
 
 
+def test_a_name_beside_an_address_that_occurs_once_is_disclosed(spark):
+    # Invented person and address.
+    rows = [(i, f"plain words {'ab'[i % 2] * 3}") for i in range(60)] + [(60, "plain words Quellix qx@mail.example.com plain words")]
+    cleaned = {row["doc_id"]: row["text"] for row in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cleaned[60] == "plain words  [email] plain words" and cleaned[0] == rows[0][1]
+
+
 def test_passages_exact_and_near(spark, docs):
     phrase = [f"q{i}" for i in range(12)]
     shuffled = [phrase[i] for i in (1, 0, 2, 4, 3, 5, 7, 6, 8, 9)]

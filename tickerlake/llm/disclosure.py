@@ -7,8 +7,10 @@ word and the identifier, as a share of all information in the identifier. At 1 t
 with that identifier only and discloses it fully. Words above the first threshold are
 generalised to their kind when a text is cleaned, words above the second one removed.
 
-Only words near an identifier are candidates, and evidence is counted by distinct surroundings,
-so copies of a page do not make every rare word on it look revealing.
+Only words near an identifier are candidates. Most identifiers occur once or twice, so the
+estimate is smoothed: it starts from how often the word stands near identifiers of that kind, and
+moves to the word's own record with that identifier as evidence grows. Evidence is counted by
+distinct surroundings, so copies of a page do not make its words look more revealing.
 """
 
 from __future__ import annotations
@@ -34,17 +36,17 @@ OWNER_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwx
 WORD = re.compile(r"[^\W\d_]{3,}")
 
 FOUND = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
-NEAR = "array<struct<value:string,term:string,start:bigint,end:bigint,around:bigint>>"
+NEAR = "array<struct<kind:string,value:string,term:string,start:bigint,end:bigint,around:bigint>>"
 
 
 @dataclass(frozen=True)
 class DisclosureRules:
-    """``reach``: words on either side of an identifier that may reveal it; ``evidence``:
-    distinct surroundings in which they must meet; both thresholds are shares of the
-    identifier's information."""
+    """``reach``: words on either side of an identifier that may reveal it; what is
+    known of the identifier's kind counts as much as ``prior`` surroundings; both thresholds
+    are shares of the identifier's information."""
 
     reach: int = 5
-    evidence: int = 3
+    prior: float = 1.0
     generalise: float = 0.6
     remove: float = 0.9
 
@@ -94,11 +96,11 @@ def _scan(reach: int):
     def scan(texts: pd.Series) -> pd.DataFrame:
         def one(text: str) -> tuple[list, list]:
             found, near = identifiers(text), []
-            for _, start, end, value in found:
+            for kind, start, end, value in found:
                 words = [m for m in words_near(text, start, end, reach)
                          if not any(a < m.end() and m.start() < b for _, a, b, _ in found)]
                 around = zlib.crc32(" ".join(m[0] for m in words).encode())
-                near += [(value, m[0].lower(), *m.span(), around) for m in words]
+                near += [(kind, value, m[0].lower(), *m.span(), around) for m in words]
             return found, near
 
         return pd.DataFrame([one(text) for text in texts], columns=["found", "near"])
@@ -109,17 +111,24 @@ def _scan(reach: int):
 def _disclosing(docs: DataFrame, scanned: DataFrame, rules: DisclosureRules) -> DataFrame:
     """``(value, term, disclosed)``: words that give an identifier away, and how far."""
     near = scanned.select("row", F.inline("near"))
-    joint = stored(near.groupBy("value", "term").agg(
-        F.count_distinct("row").alias("together"), F.count_distinct("around").alias("evidence")
-    ).where(F.col("evidence") >= rules.evidence), "disclosure_candidates")
+    joint = stored(near.groupBy("kind", "value", "term").agg(
+        F.count_distinct("row").alias("together"), F.count_distinct("around").alias("evidence")), "disclosure_candidates")
+    near_kind = near.groupBy("kind", "term").agg(F.count_distinct("row").alias("near_kind"))
+    with_kind = scanned.select(F.explode(F.array_distinct(F.col("found.kind"))).alias("kind")).groupBy("kind").agg(
+        F.count("*").alias("with_kind"))
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     with_term = words.join(joint.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
     with_value = scanned.select(F.explode(F.array_distinct(F.col("found.value"))).alias("value")).groupBy("value").agg(
         F.count("*").alias("with_value"))
     rows = docs.agg(F.count("*").alias("rows"))
     information = F.log(F.col("rows") / F.col("with_value"))
-    shared = F.log(F.col("rows") * F.col("together") / (F.col("with_value") * F.greatest("with_term", "together")))
-    return joint.join(with_term, "term").join(with_value, "value").join(F.broadcast(rows)).select(
+    # Chance that a text with the word holds the identifier: by its kind, and by the two themselves.
+    by_kind = F.col("near_kind") / F.greatest("with_term", "near_kind") * F.col("with_value") / F.col("with_kind")
+    by_value = F.col("together") / F.greatest("with_term", "together")
+    chance = (F.col("evidence") * by_value + rules.prior * by_kind) / (F.col("evidence") + rules.prior)
+    shared = F.log(chance * F.col("rows") / F.col("with_value"))
+    counted = joint.join(with_term, "term").join(near_kind, ["kind", "term"]).join(with_value, "value").join(F.broadcast(with_kind), "kind")
+    return counted.join(F.broadcast(rows)).select(
         "value", "term", F.when(information > 0, shared / information).alias("disclosed")
     ).where(F.col("disclosed") >= rules.generalise)
 
