@@ -129,6 +129,14 @@ def test_a_name_beside_an_address_that_occurs_once_is_disclosed(spark):
     assert cleaned[60] == "plain words  [email] plain words" and cleaned[0] == rows[0][1]
 
 
+def test_a_disclosing_name_is_masked_in_the_whole_text(spark):
+    # Invented person and address.
+    text = "Quellix qx@mail.example.com " + "plain words " * 20 + "quellix"
+    rows = [(i, "plain words") for i in range(60)] + [(60, text), (61, "plain Quellix words")]
+    cleaned = {row["doc_id"]: row["text"] for row in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert "uellix" not in cleaned[60] and cleaned[60].count("plain words") == 20 and cleaned[61] == rows[61][1]
+
+
 def test_passages_exact_and_near(spark, docs):
     phrase = [f"q{i}" for i in range(12)]
     shuffled = [phrase[i] for i in (1, 0, 2, 4, 3, 5, 7, 6, 8, 9)]

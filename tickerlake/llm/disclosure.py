@@ -7,7 +7,8 @@ word and the identifier, as a share of all information in the identifier. At 1 t
 with that identifier only and discloses it fully. Words above the first threshold are
 generalised to their kind when a text is cleaned, words above the second one removed.
 
-Only words near an identifier are candidates. Most identifiers occur once or twice, so the
+Only words near an identifier are candidates, but a word that discloses an identifier is masked
+wherever it stands in a text with that identifier. Most identifiers occur once or twice, so the
 estimate is smoothed: it starts from how often the word stands near identifiers of that kind, and
 moves to the word's own record with that identifier as evidence grows. Evidence is counted by
 distinct surroundings, so copies of a page do not make its words look more revealing.
@@ -36,7 +37,8 @@ OWNER_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwx
 WORD = re.compile(r"[^\W\d_]{3,}")
 
 FOUND = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
-NEAR = "array<struct<kind:string,value:string,term:string,start:bigint,end:bigint,around:bigint>>"
+NEAR = "array<struct<kind:string,value:string,term:string,around:bigint>>"
+PLACES = "array<struct<term:string,start:bigint,end:bigint>>"
 
 
 @dataclass(frozen=True)
@@ -91,19 +93,29 @@ def words_near(text: str, start: int, end: int, reach: int) -> list[re.Match]:
     return before[-reach:] + after[:reach]
 
 
+def _other_words(text: str, found: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int]]:
+    """All words of a text outside its identifiers, with their places."""
+    parts, at = [], 0
+    for _, start, end, _ in sorted(found, key=lambda f: f[1]):
+        parts += [text[at:start], " " * (end - max(at, start))]
+        at = max(at, end)
+    return [(m[0].lower(), *m.span()) for m in WORD.finditer("".join([*parts, text[at:]]))] if found else []
+
+
 def _scan(reach: int):
-    @F.pandas_udf(f"found {FOUND}, near {NEAR}")
+    """Identifiers, the words near them, and every word of the texts that have any."""
+    @F.pandas_udf(f"found {FOUND}, near {NEAR}, words {PLACES}")
     def scan(texts: pd.Series) -> pd.DataFrame:
-        def one(text: str) -> tuple[list, list]:
+        def one(text: str) -> tuple[list, list, list]:
             found, near = identifiers(text), []
             for kind, start, end, value in found:
                 words = [m for m in words_near(text, start, end, reach)
                          if not any(a < m.end() and m.start() < b for _, a, b, _ in found)]
                 around = zlib.crc32(" ".join(m[0] for m in words).encode())
-                near += [(kind, value, m[0].lower(), *m.span(), around) for m in words]
-            return found, near
+                near += [(kind, value, m[0].lower(), around) for m in words]
+            return found, near, _other_words(text, found)
 
-        return pd.DataFrame([one(text) for text in texts], columns=["found", "near"])
+        return pd.DataFrame([one(text) for text in texts], columns=["found", "near", "words"])
 
     return scan
 
@@ -146,7 +158,9 @@ def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     scanned = stored(named.select("key", "row", _scan(rules.reach)("text").alias("scan")).select("key", "row", "scan.*"),
                      "personal_data")
-    terms = scanned.select("row", F.inline("near")).join(_disclosing(named, scanned, rules), ["value", "term"])
+    disclosing = stored(_disclosing(named, scanned, rules), "disclosing_words")
+    held = scanned.select(F.col("row"), F.explode("found.value").alias("value")).distinct()
+    terms = scanned.select("row", F.inline("words")).join(disclosing, "term").join(held, ["row", "value"])
     mask = F.when(F.max("disclosed") >= rules.remove, "").otherwise("[term]")
     added = terms.groupBy("row", "start", "end").agg(mask.alias("mask")).groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct(F.lit("term").alias("kind"), "start", "end", "mask"))).alias("terms"))
