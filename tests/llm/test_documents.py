@@ -12,7 +12,7 @@ import pytest
 
 from tickerlake.llm.disclosure import identifiers, masked, personal_spans, sanitise
 from tickerlake.llm.language_profile import judge_quality, measure_texts
-from tickerlake.llm.license_scan import scan_licenses
+from tickerlake.llm.license_scan import LICENSE_TEMPLATES, ScanRules, TemplateIndex, find_notices, scan_licenses
 from tickerlake.llm.masked_model import ModelRules, score_documents, targets, train_model
 from tickerlake.llm.mixture_shards import mixture_shards
 from tickerlake.llm.near_duplicates import DuplicateRules, near_duplicates
@@ -183,6 +183,19 @@ def test_license_notice_with_changed_words(spark):
     assert text[found[0]["start"] : found[0]["end"]] == "Licensed under the Apache open License, Version 2.0"
 
 
+def test_similar_licenses_are_told_apart():
+    index = TemplateIndex(ScanRules())
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "This work is licensed under the GNU Affero General Public License, version 3": ["AGPL-3.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"], "Licensed under CC BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
+        "Released under the ISC License": ["ISC"], "Released under the Other License": [],
+    }
+    assert {text: [n[0] for n in find_notices(f"Some words. {text}. More words.", index)] for text in notices} == notices
+    assert all([n[0] for n in find_notices(text, index)] == [name] for name, text in LICENSE_TEMPLATES)
+
+
 def test_page_text_without_surroundings():
     page = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav><a href=x>Menu</a></nav>
       <div class="cookie-notice">We use cookies to make this site work for you</div>
