@@ -207,6 +207,16 @@ def test_page_text_without_surroundings():
     assert main_text(None) == main_text("") == main_text("<p> </p>") == ""
 
 
+def test_page_text_keeps_sections_with_ids_made_from_headings():
+    page = """<body><nav>Menu</nav><article><h1>Title</h1><p>A long first paragraph with many words in it.</p>
+      <h2 id="related-work">Related work</h2><p>Others wrote about this at some length before.</p>
+      <section id="search-methods"><h2 id="search">Search</h2><p>We looked for it in many places.</p></section>
+      <div class="related-posts">Read this too</div></article></body>"""
+    assert main_text(page).split("\n") == [
+        "Title", "A long first paragraph with many words in it.", "Related work", "Others wrote about this at some length before.",
+        "Search", "We looked for it in many places."]
+
+
 def test_model_prefers_the_order_it_learnt(spark):
     rows = [(i, "red blue green " * 100, "en", "a", None) for i in range(200)] + [(900, None, "", "", ""), (901, "", "", "", "")]
     model = train_model(spark.createDataFrame(rows, SCHEMA).repartition(2))

@@ -36,6 +36,13 @@ OTHER_NAMES = frozenset({
     "replies", "reply", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "widget", "complementary", "contentinfo", "alert", "alertdialog", "dialog",
 })
+# Words that such names are often joined with, as in related-posts or cookie-notice.
+PART_WORDS = frozenset({
+    "area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form",
+    "group", "header", "icons", "inner", "item", "items", "left", "link", "links", "list", "media", "panel", "post", "posts",
+    "right", "row", "section", "signup", "site", "slot", "stories", "thread", "title", "top", "unit", "user", "wrap", "wrapper",
+})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Elements that end a block of text.
 BLOCKS = frozenset({
     "address", "article", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset",
@@ -66,6 +73,21 @@ class _Open:
     article: bool
 
 
+def marks_other(tag: str, given: dict[str, str], article: bool) -> bool:
+    """Whether class, id or role name a part that isn't content.
+
+    Ids inside articles are often made from headings (related-work), so there a name counts only
+    when all its words speak of such a part. A heading's own id never counts.
+    """
+    names = " ".join(given.get(n, "") for n in ("class", "id", "role") if n != "id" or tag not in HEADINGS).lower().split()
+    for name in names:
+        words = {word for word in re.split(r"[^a-z0-9]+", name) if word}
+        if words & OTHER_NAMES and (not article or all(
+                word in OTHER_NAMES or word in PART_WORDS or any(c.isdigit() for c in word) for word in words)):
+            return True
+    return False
+
+
 @dataclass
 class LineReader(HTMLParser):
     """Collects a page's lines from parser events."""
@@ -96,9 +118,8 @@ class LineReader(HTMLParser):
             self.open.pop()
         above = self.open[-1]
         given = {name: value or "" for name, value in attrs}
-        names = set(re.split(r"[^a-z0-9]+", " ".join(given.get(n, "") for n in ("class", "id", "role")).lower()))
         other = (tag in OTHER_ELEMENTS or tag == "header" and not above.article or "hidden" in given
-                 or tag not in ("html", "body", "article", "main") and bool(names & OTHER_NAMES)
+                 or tag not in ("html", "body", "article", "main") and marks_other(tag, given, above.article)
                  or "display:none" in given.get("style", "").replace(" ", ""))
         region = above.region
         if tag in REGIONS and not above.article:
