@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.disclosure import personal_spans
+from tickerlake.llm.exact_duplicates import exact_duplicates
 from tickerlake.llm.language_profile import judge_quality, measure_texts
 from tickerlake.llm.license_scan import scan_licenses
 from tickerlake.llm.masked_model import score_documents, train_model
+from tickerlake.llm.merkle_manifest import build_manifest, fold, row_digest, siblings
 from tickerlake.llm.mixture_shards import mixture_shards
 from tickerlake.llm.near_duplicates import DuplicateRules, near_duplicates
 from tickerlake.llm.packing import pack_documents
 from tickerlake.llm.page_text import extract_pages
 from tickerlake.llm.phrase_index import count_words, find_passages, summarise_passages
-from tickerlake.llm.text import row_key
+from tickerlake.llm.source_divergence import audit_sources
+from tickerlake.llm.text import lower_ascii, row_key
 from tickerlake.sources.files import read_table
 
 
@@ -104,3 +107,29 @@ def masked_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a masked model of the whole corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return score_documents(docs, train_model(docs))
+
+
+def verified_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against copies of which some were altered.
+
+    A third of the copies have their text lower-cased, as a faulty job might do; their witnesses must
+    not lead to the root unless the text had no capitals.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, tables_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    copy = row_digest([lower_ascii(F.col(c)) if c == "text" else F.col(c) for c in columns])
+    manifest = build_manifest(docs, columns, current=F.when(altered, copy))
+    folded = fold(F.coalesce("current", "leaf"), F.col("witness"))
+    return manifest.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("witness")), 256).alias("proof_sha256"),
+                           folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set them apart."""
+    return audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the one that stays of all whose texts are equal apart from white space."""
+    return exact_duplicates(read_table(spark, tables_dir, "documents"))

@@ -2,17 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.workspace import run_folder
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet and read back.
 
     This cuts the lineage, so a lost executor costs no recomputation, and Spark knows
     the table's size, so it broadcasts the table in joins only when it is small.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, run_folder(df.sparkSession, name))
+
+
+class Scratch:
+    """The intermediate tables of one run, in a new folder of their own.
+
+    A table is dropped once its successors are written, so a long run needs no more disk
+    than its largest step. Tables that the returned result still reads are left in place.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self.made = set()
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written under ``name`` and read back, as :func:`stored` does."""
+        self.made.add(name)
+        return _written(df, f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Deletes tables that this run stored."""
+        for name in self.made.intersection(names):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.made.remove(name)
