@@ -137,18 +137,24 @@ def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         lang, source = batch.column("lang").dictionary_encode(), batch.column("source").dictionary_encode()
         pairs = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
         known, group = np.unique(pairs, return_inverse=True)
-        body, bounds = _text_bytes(batch.column("body"))
+        # Texts of a group come together, so that most of a group's terms are counted in one chunk.
+        order = np.argsort(group, kind="stable")
+        group = group[order].astype(np.uint32)
+        body, bounds = _text_bytes(batch.column("body").take(pa.array(order)))
         start = 0
         while start < len(batch):
             end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + CHUNK_BYTES, side="right")) - 1)
-            chunk, ends = body[bounds[start] : bounds[end]], bounds[start + 1 : end + 1] - bounds[start]
-            for terms, groups, counts, texts in count_terms(chunk, ends, group[start:end].astype(np.uint32)):
-                yield pa.RecordBatch.from_arrays([
-                    lang.dictionary.take(pa.array(known[groups] // len(source.dictionary))),
-                    source.dictionary.take(pa.array(known[groups] % len(source.dictionary))),
-                    pa.array(terms, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(texts, pa.int64()),
-                ], names=["lang", "source", "term", "n", "texts"])
+            found = list(count_terms(body[bounds[start] : bounds[end]], bounds[start + 1 : end + 1] - bounds[start], group[start:end]))
             start = end
+            if not found:
+                continue
+            terms = pa.concat_arrays([pa.array(some, pa.binary()) for some, *_ in found]).cast(pa.string())
+            groups, counts, texts = (np.concatenate(some) for some in list(zip(*found))[1:])
+            yield pa.RecordBatch.from_arrays([
+                lang.dictionary.take(pa.array(known[groups] // len(source.dictionary))),
+                source.dictionary.take(pa.array(known[groups] % len(source.dictionary))),
+                terms, pa.array(counts, pa.int64()), pa.array(texts, pa.int64()),
+            ], names=["lang", "source", "term", "n", "texts"])
 
 
 def _share(n: str, total: str, rules: AuditRules) -> Column:
