@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm.tables import Scratch
 
 # Bytes of texts that are counted at a time; a longer text is counted by itself.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 WORD_BYTES = 8
 BILLION = 1_000_000_000
 # Terms whose shares are compared in one row.
