@@ -131,6 +131,7 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each language and term of a batch: its texts, and its occurrences by source."""
     for batch in batches:
         if not len(batch):
             continue
@@ -141,20 +142,23 @@ def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         order = np.argsort(group, kind="stable")
         group = group[order].astype(np.uint32)
         body, bounds = _text_bytes(batch.column("body").take(pa.array(order)))
-        start = 0
+        start, found = 0, []
         while start < len(batch):
             end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + CHUNK_BYTES, side="right")) - 1)
-            found = list(count_terms(body[bounds[start] : bounds[end]], bounds[start + 1 : end + 1] - bounds[start], group[start:end]))
+            chunk, ends = body[bounds[start] : bounds[end]], bounds[start + 1 : end + 1] - bounds[start]
+            found += [pa.table({
+                "lang": known[groups] // len(source.dictionary), "source": known[groups] % len(source.dictionary),
+                "term": pa.array(terms, pa.binary()), "n": counts.astype(np.int64), "texts": texts,
+            }) for terms, groups, counts, texts in count_terms(chunk, ends, group[start:end])]
             start = end
-            if not found:
-                continue
-            terms = pa.concat_arrays([pa.array(some, pa.binary()) for some, *_ in found]).cast(pa.string())
-            groups, counts, texts = (np.concatenate(some) for some in list(zip(*found))[1:])
+        if found:
+            rows = pa.concat_tables(found).group_by(["lang", "term"], use_threads=False).aggregate(
+                [("texts", "sum"), ("source", "list"), ("n", "list")]).combine_chunks().to_batches()[0]
+            sources = rows.column("source_list")
             yield pa.RecordBatch.from_arrays([
-                lang.dictionary.take(pa.array(known[groups] // len(source.dictionary))),
-                source.dictionary.take(pa.array(known[groups] % len(source.dictionary))),
-                terms, pa.array(counts, pa.int64()), pa.array(texts, pa.int64()),
-            ], names=["lang", "source", "term", "n", "texts"])
+                lang.dictionary.take(rows.column("lang")), rows.column("term").cast(pa.string()), rows.column("texts_sum"),
+                pa.ListArray.from_arrays(sources.offsets, source.dictionary.take(sources.values)), rows.column("n_list"),
+            ], names=["lang", "term", "texts", "sources", "counts"])
 
 
 def _share(n: str, total: str, rules: AuditRules) -> Column:
@@ -191,11 +195,12 @@ def audit_sources(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     scratch = Scratch(docs.sparkSession, "source_divergence")
     named = docs.select(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(name)
                           for c, name in ((lang, "lang"), (source, "source"), (text, "body"))])
+    # Each batch of texts has one row for a term, so even the most frequent term is few rows here.
     found = named.withColumn("body", F.col("body").cast("binary")).mapInArrow(
-        _count_batches, "lang string, source string, term string, n long, texts long")
-    counted = found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
-    texts = F.sum("texts").over(Window.partitionBy("lang", "term"))
-    counts = scratch.store("counts", counted.withColumn("texts", texts).where(F.col("texts") >= rules.min_texts).drop("texts"))
+        _count_batches, "lang string, term string, texts long, sources array<string>, counts array<long>").repartition("lang", "term")
+    frequent = found.groupBy("lang", "term").agg(F.sum("texts").alias("all_texts")).where(F.col("all_texts") >= rules.min_texts)
+    by_source = found.join(frequent, ["lang", "term"]).select("lang", "term", F.inline(F.arrays_zip("sources", "counts")))
+    counts = scratch.store("counts", by_source.groupBy("lang", "term", F.col("sources").alias("source")).agg(F.sum("counts").alias("n")))
 
     words = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     languages = words.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
