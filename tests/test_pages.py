@@ -166,3 +166,31 @@ def test_scan_pages_reads_a_landing_folder(spark, scratch):
     assert sorted(r.Papel for r in bronze.collect()) == ["SCAN3", "SCAN4"]
     assert rejected.count() == 0
     assert all(r.page_key.endswith(".html") for r in landed.select("page_key").collect())
+
+
+def test_tables_as_browsers_read_them(spark):
+    """Made-up pages with nested tables, omitted end tags and ">" in attributes."""
+    inner = "<table><tr><td>inside</td></tr></table>"
+    nested = page([row("NEST3", f"1{inner},50"), row("AFTR3")], before="<table id=a><tr><td>", after="</table>")
+    loose = page([row("LOOS3"), row("LOOS4")])
+    for tag in ("</td>", "</th>", "</tr>", "</thead>", "</tbody>"):
+        loose = loose.replace(tag, "")
+    quoted = page([row("<b title='a>b'>QUOT3</b>")]).replace("<td>", "<td title='x>y' class=\"a>\">").replace("<tbody>", "")
+    rows, rejected = bronze_rows(spark, [("a", "utf-8", nested), ("b", "utf-8", loose), ("c", "utf-8", quoted)])
+    assert rejected == {}
+    assert [(r.Papel, r.Cotacao, r.CrescReceita5anos) for r in rows] == [
+        ("NEST3", "1,50", "20,00"), ("AFTR3", "1,00", "20,00"), ("LOOS3", "1,00", "20,00"), ("LOOS4", "1,00", "20,00"),
+        ("QUOT3", "1,00", "20,00")]
+
+
+def test_character_references_are_decoded_as_by_the_standard_library(spark):
+    import html
+
+    from pyspark.sql import functions as F
+
+    from tickerlake.functions.html import decode_entities
+
+    texts = ["&ndash;&euro;1 &minus;2", "a & b", "&amp;lt;", "&copy2024 &notin; &notit; &not", "&#231;&#xE7;&#XE7", "&#128;&#150;", "&#0;&#xD800;&#99999999;",
+             "&unknown; &;&", "&#x1F600;!", "&nbsp;&AMP&", "&#00000000065;", "plain", "", "&acE;&zwnj;&fjlig;"]
+    got = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("t", decode_entities(F.col("t")).alias("d")).collect()
+    assert {r.t: r.d for r in got} == {t: html.unescape(t) for t in texts}
