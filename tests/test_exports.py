@@ -10,6 +10,7 @@ from tests.helpers import bag
 from tickerlake import batch
 from tickerlake.schema import EXPORT_PREFIX, METRICS, SILVER_COLUMNS, SILVER_SCHEMA
 from tickerlake.sinks.files import write_dated_export
+from tickerlake.sources.files import scan_csv_by_name
 from tickerlake.sources.exports import parse_exports, scan_export_files, typed_export_rows
 
 _NUM = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|nan|-?Infinity|-?inf")
@@ -71,12 +72,23 @@ def _row(papel, micro, mrg=0.125):
 
 def test_export_round_trip_keeps_microseconds_and_awkward_text(spark, scratch):
     # Made-up tickers with separators and quotes, to exercise CSV quoting.
-    rows = [_row("AAAA3", 123456), _row('QUO"TE4; note; more', 1), _row(None, 999999), _row("EMPT3", 0, None)]
+    awkward = ['QUO"TE4; note; more', " VALE3 ", 'two\nlines', 'PETR\r\n4;"x"\n', '"', '""', "\t", "", "a\rb", '"open']
+    rows = [_row("AAAA3", 123456), _row(None, 999999), _row("EMPT3", 0, None), *[_row(text, i) for i, text in enumerate(awkward)]]
     df = spark.createDataFrame(rows, SILVER_SCHEMA)
     write_dated_export(df, scratch, EXPORT_PREFIX, "2024-03-04")
     back = typed_export_rows(scan_export_files(spark, scratch, EXPORT_PREFIX))
     assert back.where("not _ok").count() == 0
     assert bag(back.select(*SILVER_COLUMNS).collect()) == bag(rows)
+    by_name = scan_csv_by_name(spark, f"{scratch}/{EXPORT_PREFIX}2024-03-04", SILVER_SCHEMA)
+    assert bag(by_name.collect()) == bag(tuple(None if v == "" else v for v in r) for r in rows)
+
+
+def test_a_quote_that_never_closes_is_quarantined(spark):
+    header, line = ";".join(SILVER_COLUMNS), ";".join(["1", "NM", "2024-01-02", "2024-01-02 10:00:00", "2024-01-02 11:00:00", "GOOD3"] + ["1"] * 20)
+    body = "\r\n".join([header, line, line.replace("GOOD3", '"OPEN3'), line, ""])
+    rows, quarantine = parse_exports(spark.createDataFrame([(f"{EXPORT_PREFIX}x", body)], "object_key string, body string"))
+    assert [r.Papel for r in rows.collect()] == ["GOOD3"] * 2
+    assert [r.line_no for r in quarantine.collect()] == [3]
 
 
 def test_rewriting_a_day_replaces_only_that_export(spark, scratch):

@@ -26,11 +26,12 @@ from tickerlake.operators import (
     quality,
     screens,
     snapshots,
+    star,
     timeseries,
     typing,
     warehouse,
 )
-from tickerlake.plans import daily, layers
+from tickerlake.plans import daily, layers, repair
 from tickerlake.schema import EXPORT_PREFIX, SILVER_COLUMNS
 from tickerlake.sinks import files as sinks
 from tickerlake.sources import exports as export_source
@@ -211,6 +212,30 @@ def export_manifest(spark: SparkSession, tables_dir: str, prefix: str = EXPORT_P
     return export_source.export_manifest(read_table(spark, tables_dir, "export_objects"), prefix)
 
 
+def repair_days(spark: SparkSession, tables_dir: str, start=None, end=None, curated_at=DEFAULT_CURATED_AT) -> DataFrame:
+    """The warehouse with the days from ``start`` to ``end`` written anew from bronze (default: the
+    month of the newest warehouse day, up to that day)."""
+    out = run_folder(spark, "repair_days")
+    facts = read_table(spark, tables_dir, "warehouse_facts")
+    end = end or _latest_warehouse_day(facts) or dt.date(1900, 1, 1)
+    sinks.write_partitioned_parquet(facts.select(*SILVER_COLUMNS), f"{out}/warehouse")
+    return repair.repair_days(
+        spark, f"{out}/warehouse", f"{out}/silver_quarantine", read_table(spark, tables_dir, "bronze_snapshots"),
+        read_table(spark, tables_dir, "dim_empresas"), start or end.replace(day=1), end, curated_at)
+
+
+def complete_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse facts with company and calendar keys; writes both dimensions with the rows they lacked."""
+    out = run_folder(spark, "complete_star_schema")
+    facts = read_table(spark, tables_dir, "warehouse_facts")
+    sinks.write_table(star.complete_calendar(facts, read_table(spark, tables_dir, "dim_calendario")), f"{out}/dim_calendario")
+    sinks.write_table(star.complete_companies(facts, read_table(spark, tables_dir, "dim_empresas"),
+                                              read_table(spark, tables_dir, "dim_stocks")), f"{out}/dim_empresas")
+    sinks.write_table(star.star_facts(facts, spark.read.parquet(f"{out}/dim_empresas"), spark.read.parquet(f"{out}/dim_calendario")),
+                      f"{out}/fact")
+    return spark.read.parquet(f"{out}/fact")
+
+
 # ---------------------------------------------------------------- loads
 
 

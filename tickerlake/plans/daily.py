@@ -29,6 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     IntegerType,
     StringType,
@@ -100,7 +101,7 @@ WAREHOUSE_TABLE = _with_string(SILVER_SCHEMA, "load_batch")
 MARKS_TABLE = StructType([StructField("mark", TimestampNTZType()), StructField("load_batch", StringType())])
 EXPORT_INDEX = StructType([
     StructField("object_key", StringType()), StructField("max_date", DateType()),
-    StructField("source", StringType()),
+    StructField("undated", BooleanType()), StructField("source", StringType()),
 ])
 # Index partition of the export objects that existed before this deployment.
 EXISTING_EXPORTS = "existing"
@@ -186,26 +187,31 @@ def _write_marks(spark: SparkSession, layout: Layout, todo: list[str]) -> None:
 
 
 def _write_index(rows: DataFrame, layout: Layout) -> None:
-    _write_day(rows.select("object_key", "max_date", "source"), layout.export_index, "source")
+    _write_day(rows.select("object_key", "max_date", "undated", "source"), layout.export_index, "source")
 
 
-def _index_late_exports(spark: SparkSession, layout: Layout, exports: DataFrame, from_day: str) -> str:
+def _dates_of(typed: DataFrame) -> DataFrame:
+    """Each export's first and last date, and whether it has rows without one."""
+    return typed.groupBy("object_key").agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"),
+                                           F.max(F.col("date").isNull()).alias("undated"))
+
+
+def _index_late_exports(spark: SparkSession, layout: Layout, exports: DataFrame, from_day: str) -> tuple[str, bool]:
     """Index export objects that arrived after the lake was built.
 
-    Returns the first day whose lake partition must be rewritten: ``from_day``, or an
-    earlier day that a late object holds.
+    Returns the first day whose lake partition must be rewritten (``from_day``, or an
+    earlier day that a late object holds), and whether late objects hold rows without a date.
     """
     index = _read_table(spark, layout.export_index, EXPORT_INDEX).where(F.col("source") == EXISTING_EXPORTS)
     late = exports.where(F.col("object_key").startswith(layout.export_prefix)).join(index, "object_key", "left_anti")
     typed = export_source.typed_export_rows(export_source.object_lines(late, layout.export_prefix)).where(F.col("_ok"))
-    spans = typed.groupBy("object_key").agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
-    found = late.select("object_key").join(spans, "object_key", "left").checkpoint()
+    found = late.select("object_key").join(_dates_of(typed), "object_key", "left").checkpoint()
     if found.isEmpty():
-        return from_day
-    rows = found.select("object_key", "max_date", F.lit(EXISTING_EXPORTS).alias("source"))
-    _write_index(index.select("object_key", "max_date", "source").unionByName(rows).checkpoint(), layout)
-    first = found.agg(F.date_format(F.min("min_date"), "yyyy-MM-dd")).first()[0]
-    return min(from_day, first or from_day)
+        return from_day, False
+    rows = found.select("object_key", "max_date", "undated", F.lit(EXISTING_EXPORTS).alias("source"))
+    _write_index(index.select(rows.columns).unionByName(rows).checkpoint(), layout)
+    first, undated = found.agg(F.date_format(F.min("min_date"), "yyyy-MM-dd"), F.max("undated")).first()
+    return min(from_day, first or from_day), bool(undated)
 
 
 def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame | None,
@@ -217,17 +223,17 @@ def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame |
     holds rows dated on or after that day, so a run rewrites only the date
     partitions from its first day on, reading only the exports whose greatest date
     reaches that day (older exports may hold those dates too); other dates keep
-    their files. Lines that fail typing go to the export quarantine, under the first
+    their files. Rows without a date are rewritten when a late export brings some. Lines that fail typing go to the export quarantine, under the first
     day of the run that read them.
     """
-    lake_exists = _read_or_none(spark, layout.lake) is not None
+    lake_exists, undated = _read_or_none(spark, layout.lake) is not None, False
     if lake_exists and existing_exports is not None:
-        from_day = _index_late_exports(spark, layout, existing_exports, from_day)
+        from_day, undated = _index_late_exports(spark, layout, existing_exports, from_day)
     own_paths = [f"{layout.exports}/{layout.export_prefix}*"]
     objects = existing_exports
     if lake_exists:
         index = _read_table(spark, layout.export_index, EXPORT_INDEX).where(
-            F.col("max_date").isNull() | (F.col("max_date") >= F.lit(from_day).cast("date"))
+            F.col("max_date").isNull() | (F.col("max_date") >= F.lit(from_day).cast("date")) | (F.col("undated") & F.lit(undated))
         )
         keys = index.select("object_key", "source")
         own_paths = [r.object_key for r in keys.where(F.col("source") != EXISTING_EXPORTS).collect()]
@@ -249,13 +255,11 @@ def _compact(spark: SparkSession, layout: Layout, existing_exports: DataFrame |
     typed = every_line.where(F.col("_ok"))
     if not lake_exists and existing_exports is not None:
         known = existing_exports.where(F.col("object_key").startswith(layout.export_prefix)).select("object_key")
-        top = typed.join(known, "object_key", "left_semi").groupBy("object_key").agg(
-            F.max("date").alias("max_date")
-        )
+        top = _dates_of(typed.join(known, "object_key", "left_semi"))
         _write_index(known.join(top, "object_key", "left").withColumn("source", F.lit(EXISTING_EXPORTS)), layout)
     rows = typed.select(*SILVER_COLUMNS)
     if lake_exists:
-        rows = rows.where(F.col("date") >= F.lit(from_day).cast("date"))
+        rows = rows.where((F.col("date") >= F.lit(from_day).cast("date")) | (F.col("date").isNull() & F.lit(undated)))
     sinks.write_partitioned_parquet(rows, layout.lake)
 
 
@@ -331,7 +335,7 @@ def _export_days(spark: SparkSession, layout: Layout, todo: list[str], days: lis
         exported = layers.export_rows(rows, day)
         path = sinks.write_dated_export(exported, layout.exports, layout.export_prefix, day)
         top = exported.agg(F.max("date").alias("max_date"))
-        _write_index(top.select(F.lit(path).alias("object_key"), "max_date", F.lit(day).alias("source")), layout)
+        _write_index(top.select(F.lit(path).alias("object_key"), "max_date", F.lit(False).alias("undated"), F.lit(day).alias("source")), layout)
 
     with ThreadPoolExecutor(max_workers=min(8, len(todo))) as pool:
         list(pool.map(export, todo))
@@ -367,6 +371,21 @@ def backfill_days(spark: SparkSession, landed: DataFrame, companies: DataFrame,
     return read_warehouse_batches(spark, layout, days)
 
 
+def load_days(spark: SparkSession, landed: DataFrame, companies: DataFrame, layout: Layout,
+              days: list[str], curated_at) -> DataFrame:
+    """Load the given days of a whole history; returns the rows appended to the warehouse.
+
+    Every day goes up to silver. Only days from that of the warehouse's first mark on can hold rows after
+    it, so only these are appended, exported and compacted (the last day if there are none).
+    """
+    first = _read_table(spark, layout.marks, MARKS_TABLE).where(F.col("load_batch") == BASE_BATCH).agg(F.max("mark")).first()[0]
+    open_days = [day for day in days if first is None or day >= first.date().isoformat()] or days[-1:]
+    for some, until in ((days, "silver"), (open_days, None)):
+        if some:
+            _run_steps(spark, landed, companies, layout, some, str(curated_at), None, until)
+    return read_warehouse_batches(spark, layout, open_days)
+
+
 def read_warehouse_batches(spark: SparkSession, layout: Layout, batches) -> DataFrame:
     """Warehouse rows appended by the given batches (days)."""
     table = _read_table(spark, layout.warehouse, WAREHOUSE_TABLE)

@@ -109,3 +109,21 @@ LANDED_PAGE_SCHEMA = StructType(
         StructField("content", BinaryType(), False),
     ]
 )
+
+# The lists of a source folder.
+PAGE_LIST_SCHEMA = StructType(
+    [
+        StructField("page_key", StringType()),
+        StructField("fetched_at", TimestampNTZType()),
+        StructField("charset", StringType()),
+        StructField("file", StringType()),
+    ]
+)
+
+COMPANY_SCHEMA = StructType(
+    [
+        StructField("pk_empresas", LongType()),
+        StructField("cod_listagem", StringType()),
+        StructField("ticker", StringType()),
+    ]
+)

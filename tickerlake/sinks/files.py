@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 TIMESTAMP_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 TIMESTAMP_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 DATE_FORMAT = "yyyy-MM-dd"
+EXPORT_FILE_ROWS = 100_000
 
 
 def _csv_writer(df: DataFrame, mode: str = "overwrite"):
+    """Text keeps its outer spaces, quotes, separators and line breaks; an empty field is null."""
     return (
         df.write.mode(mode)
         .option("sep", ";")
@@ -26,6 +28,8 @@ def _csv_writer(df: DataFrame, mode: str = "overwrite"):
         .option("dateFormat", DATE_FORMAT)
         .option("escape", "\"")
         .option("escapeQuotes", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
     )
 
 
@@ -37,10 +41,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_dated_export(df: DataFrame, root: str, prefix: str, day) -> str:
     """Publish ``df`` as the CSV export of ``day`` under ``root/prefix<day>``.
 
-    A rerun for the same day replaces that export only. Returns the export path.
+    A rerun for the same day replaces that export only. Files are kept small enough to be
+    read one at a time, since their text may hold line breaks. Returns the export path.
     """
     path = f"{root.rstrip('/')}/{prefix}{day}"
-    write_csv(df, path)
+    _csv_writer(df).option("maxRecordsPerFile", EXPORT_FILE_ROWS).csv(path)
     return path
 
 

@@ -21,6 +21,12 @@ from tickerlake.schema import EXPORT_PREFIX, SILVER_COLUMNS
 # One field after its ";" separator: a quoted run (with "" escapes) or plain text.
 _FIELD_PATTERN = r';("[^"]*+(?:""[^"]*+)*+"|[^;]*)'
 
+# A record: fields up to a line break that is not inside quotes. A field that opens with a quote and never
+# closes it ends with its line, and is then rejected.
+_PLAIN_OR_QUOTED = r'(?:"[^"]*+(?:""[^"]*+)*+"(?=[;\r\n]|\z)|[^;\r\n]*+)'
+_OPEN_QUOTE = rf'^(?:{_PLAIN_OR_QUOTED};)*?"(?![^"]*+(?:""[^"]*+)*+"(?:;|\z))'
+_RECORD_PATTERN = rf"({_PLAIN_OR_QUOTED}(?:;{_PLAIN_OR_QUOTED})*+)(?:\r?\n|\r|\z)"
+
 # Dot-decimal numbers as exports write them, including the non-finite spellings.
 _DOT_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^(NaN|nan|-?Infinity|-?inf)\z"
 
@@ -31,17 +37,17 @@ _TIMESTAMPS = ("LOADED_DATE", "silver_timestamp")
 
 
 def object_lines(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
-    """Header and numbered data lines of each object whose key starts with ``prefix``.
+    """Header and numbered records of each object whose key starts with ``prefix``.
 
     Returns ``object_key, header, header_names, header_pos, line_no, line``; empty
-    lines are skipped. Each object is one row, so its header is known without a join and
-    parsed once per object.
+    lines are skipped. A record with line breaks inside quotes is one line here. Each object
+    is one row, so its header is known without a join and parsed once per object.
     """
-    selected = objects.where(F.col("object_key").startswith(prefix))
-    with_lines = selected.select(
-        "object_key",
-        F.split(F.regexp_replace("body", "\r\n", "\n"), "\n").alias("_lines"),
-    ).select(
+    return _numbered_lines(objects.where(F.col("object_key").startswith(prefix)))
+
+
+def _numbered_lines(objects: DataFrame) -> DataFrame:
+    with_lines = objects.select("object_key", F.regexp_extract_all("body", F.lit(_RECORD_PATTERN), 1).alias("_lines")).select(
         "object_key",
         F.get(F.col("_lines"), 0).alias("header"),
         F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))).alias("_data"),
@@ -128,7 +134,8 @@ def typed_export_rows(lines: DataFrame) -> DataFrame:
         "object_key", "line_no", "line", "header_pos",
         F.inline(F.array(F.struct(csv_fields("line").alias("_fields")))),
     )
-    values, oks = [], []
+    # A quote that opens a field and is never closed: the record's end is not known.
+    values, oks = [], [~F.col("line").rlike(_OPEN_QUOTE)]
     for i, name in enumerate(SILVER_COLUMNS):
         pos = F.get(F.col("header_pos"), i)
         raw = F.when(pos > 0, F.get(F.col("_fields"), pos - 1))
@@ -155,7 +162,10 @@ def parse_exports(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> tuple[Data
     Rows have the warehouse shape, one per data line, repeats kept. The quarantine
     holds ``object_key, line_no, line, reason`` for lines that fail typing.
     """
-    typed = typed_export_rows(object_lines(objects, prefix))
+    return _accepted(typed_export_rows(object_lines(objects, prefix)))
+
+
+def _accepted(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed.where(F.col("_ok")).select(*SILVER_COLUMNS), untyped_lines(typed)
 
 
@@ -169,27 +179,12 @@ def scan_export_files(spark: SparkSession, root: str, prefix: str = EXPORT_PREFI
 
 
 def scan_export_paths(spark: SparkSession, paths) -> DataFrame:
-    """Lines of the export CSV files at ``paths`` (files, folders or globs).
+    """Records of the export CSV files at ``paths`` (files, folders or globs), as :func:`object_lines` gives them.
 
-    Returns ``object_key, header, header_names, header_pos, line_no, line``. A
-    header line is recognised by its column names and joined back to its file's
-    data lines; the header table has one row per file.
+    A file is read whole, since a quoted field may hold line breaks.
     """
-    text = (
-        spark.read.text(list(paths))
-        .select(F.col("_metadata.file_path").alias("object_key"), F.col("value").alias("line"))
-        .where(F.length("line") > 0)
-    )
-    names = header_names("line")
-    is_header = F.array_contains(names, "Papel") & F.array_contains(names, "LOADED_DATE")
-    headers = text.where(is_header).groupBy("object_key").agg(F.first("line").alias("header"))
-    data = text.where(~is_header).withColumn("line_no", F.lit(None).cast("int"))
-    headers = headers.withColumn("header_names", header_names("header")).withColumn(
-        "header_pos", header_positions("header_names")
-    )
-    return data.join(headers, "object_key", "inner").select(
-        "object_key", "header", "header_names", "header_pos", "line_no", "line"
-    )
+    files = spark.read.text(list(paths), wholetext=True)
+    return _numbered_lines(files.select(F.col("_metadata.file_path").alias("object_key"), F.col("value").alias("body")))
 
 
 def export_manifest(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
@@ -209,10 +204,7 @@ def export_manifest(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFram
     )
 
 
-
-def scan_csv_prefix(spark: SparkSession, root: str, prefix: str = EXPORT_PREFIX) -> DataFrame:
-    """Every export CSV under ``root`` whose key starts with ``prefix``, typed and
-    aligned by header name into the warehouse shape (lines failing typing dropped;
-    see :func:`typed_export_rows` for them)."""
-    typed = typed_export_rows(scan_export_files(spark, root, prefix))
-    return typed.where(F.col("_ok")).select(*SILVER_COLUMNS)
+def scan_csv_prefix(spark: SparkSession, root: str, prefix: str = EXPORT_PREFIX) -> tuple[DataFrame, DataFrame]:
+    """``(rows, quarantine)`` of every export CSV under ``root`` whose key starts with ``prefix``, as
+    :func:`parse_exports` gives them for a table of objects."""
+    return _accepted(typed_export_rows(scan_export_files(spark, root, prefix)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerlake.sinks.files import DATE_FORMAT, TIMESTAMP_READ_FORMAT
@@ -18,7 +19,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     The header is checked against the schema's names (``enforceSchema`` off), so a
     file whose columns moved fails instead of silently swapping values; timestamps
-    may carry up to six fraction digits or none.
+    may carry up to six fraction digits or none. Quoted text may hold line breaks.
     """
     return (
         spark.read.schema(schema)
@@ -30,10 +31,24 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("timestampFormat", TIMESTAMP_READ_FORMAT)
         .option("dateFormat", DATE_FORMAT)
         .option("mode", "FAILFAST")
+        .option("multiLine", "true")
         .csv(path)
     )
 
 
+def scan_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A headered semicolon CSV whose columns may stand in any order.
+
+    Columns of ``schema`` that the file lacks are null, others are ignored. An empty field, quoted or
+    not, is null; all other text comes back unchanged, with its spaces, quotes, separators and line breaks.
+    Text that is no value of its column's type fails the read.
+    """
+    table = (spark.read.option("sep", ";").option("header", "true").option("escape", '"').option("multiLine", "true")
+             .option("maxCharsPerColumn", "-1").csv(path))
+    return table.select(*[(F.col(f"`{f.name}`") if f.name in table.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in schema.fields])
+
+
 def scan_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
                     lower_bound=None, upper_bound=None, num_partitions: int | None = None,
                     **options) -> DataFrame:
