@@ -29,14 +29,16 @@ def test_warehouse_append_restart_neither_loses_nor_repeats(spark, small_tables,
     chunks, folder = _split_bronze(small_tables, f"{scratch}/in")
     os.makedirs(folder)
     companies = read_table(spark, small_tables, "dim_empresas")
-    warehouse = read_table(spark, small_tables, "warehouse_facts")
-    for i, chunk in enumerate(chunks):
+    facts = read_table(spark, small_tables, "warehouse_facts")
+    jobs.start_warehouse(facts, f"{scratch}/warehouse")
+    # Newest rows first: all that follow are older than the mark that the grown warehouse has.
+    for i, chunk in enumerate(reversed(chunks)):
         _land(chunk, folder, i)
         stream = jobs.read_stream(spark, folder, BRONZE_SCHEMA)
-        jobs.stream_warehouse_append(stream, companies, warehouse, "2025-01-01 00:00:00",
-                                     f"{scratch}/out", f"{scratch}/ck")
-    got = spark.read.parquet(f"{scratch}/out")
-    assert bag(got.collect()) == bag(batch.gold_increment(spark, small_tables).collect())
+        jobs.stream_warehouse_append(stream, companies, f"{scratch}/warehouse", "2025-01-01 00:00:00", f"{scratch}/ck")
+    new = bag(batch.gold_increment(spark, small_tables).collect())
+    assert bag(jobs.appended_rows(spark, f"{scratch}/warehouse").collect()) == new
+    assert bag(spark.read.parquet(f"{scratch}/warehouse").select(*facts.columns).collect()) == bag(facts.collect()) + new
 
 
 def test_latest_per_ticker_and_dedupe_restart(spark, small_tables, scratch):

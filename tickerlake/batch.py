@@ -673,12 +673,12 @@ def stream_warehouse_append(spark: SparkSession, tables_dir: str,
                             curated_at=DEFAULT_CURATED_AT) -> DataFrame:
     """Rows past the warehouse mark appended from the bronze stream; returns them."""
     out = run_folder(spark, "stream_warehouse_append")
+    streams.start_warehouse(read_table(spark, tables_dir, "warehouse_facts"), f"{out}/warehouse")
     streams.stream_warehouse_append(
         _stream_of(spark, tables_dir, "bronze_snapshots"), read_table(spark, tables_dir, "dim_empresas"),
-        read_table(spark, tables_dir, "warehouse_facts"), curated_at,
-        f"{out}/appended", f"{out}/_checkpoint",
+        f"{out}/warehouse", curated_at, f"{out}/_checkpoint",
     )
-    return spark.read.parquet(f"{out}/appended")
+    return streams.appended_rows(spark, f"{out}/warehouse")
 
 
 # ---------------------------------------------------------------- quality

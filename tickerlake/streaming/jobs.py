@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tickerlake.operators import snapshots
+from tickerlake.operators.incremental import high_water_mark
 from tickerlake.operators.typing import malformed_metric_rows, typed_metrics
 from tickerlake.plans import layers
 from tickerlake.schema import BRONZE_COLUMNS, SILVER_COLUMNS, SNAPSHOT_COLUMNS
@@ -197,13 +198,41 @@ def daily_counts_table(kept: DataFrame) -> DataFrame:
     )
 
 
-def stream_warehouse_append(bronze: DataFrame, companies: DataFrame, warehouse: DataFrame,
-                            curated_at, out: str, checkpoint: str) -> None:
-    """Append typed rows past the warehouse mark; the mark is fixed when the query starts."""
-    mark = warehouse.agg(F.max("LOADED_DATE")).first()[0]
-    floor = mark if mark is not None else dt.datetime(1900, 1, 1)
-    silver = layers.bronze_to_silver(bronze, companies, curated_at)
-    increment = silver.where(F.col("LOADED_DATE") > F.lit(floor.isoformat(sep=" ")).cast("timestamp_ntz"))
-    run_available(
-        increment.select(*SILVER_COLUMNS).writeStream.format("parquet").option("path", out), checkpoint
-    )
+# Batch of the rows that a warehouse holds before a stream appends to it.
+BEFORE_STREAM = -1
+
+
+def start_warehouse(facts: DataFrame, path: str) -> None:
+    """Store existing facts as a warehouse that streams can append to."""
+    _write_batch(facts.select(*SILVER_COLUMNS), path, BEFORE_STREAM)
+
+
+def _first_mark(spark: SparkSession, warehouse: str, checkpoint: str) -> dt.datetime:
+    """The warehouse's mark when the stream first started, saved beside its checkpoint."""
+    path = f"{checkpoint.rstrip('/')}_mark"
+    try:
+        return spark.read.parquet(path).first()["mark"]
+    except AnalysisException:
+        high_water_mark(spark.read.parquet(warehouse)).coalesce(1).write.parquet(path)
+        return spark.read.parquet(path).first()["mark"]
+
+
+def stream_warehouse_append(bronze: DataFrame, companies: DataFrame, warehouse: str, curated_at, checkpoint: str) -> None:
+    """Append typed rows past the mark to the warehouse table at ``warehouse``.
+
+    The mark is that of the first start. A restart keeps it, so rows that arrive late are still
+    appended although the warehouse has grown past them. A micro-batch that is replayed
+    replaces its own rows.
+    """
+    mark = _first_mark(bronze.sparkSession, warehouse, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("LOADED_DATE") > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
+        _write_batch(layers.bronze_to_silver(new, companies, curated_at), warehouse, batch_id)
+
+    run_available(bronze.writeStream.foreachBatch(write), checkpoint)
+
+
+def appended_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The rows that streams have appended to the warehouse."""
+    return spark.read.parquet(warehouse).where(F.col("batch_id") > BEFORE_STREAM).select(*SILVER_COLUMNS)
