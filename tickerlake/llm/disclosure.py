@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.tables import stored
+from tickerlake.llm.tables import Scratch
 from tickerlake.llm.text import packed, row_key, unpacked
 
 # The parts of each pattern that can repeat without end start at a place of their own, so a long
@@ -120,16 +120,17 @@ def _scan(reach: int):
     return scan
 
 
-def _disclosing(docs: DataFrame, scanned: DataFrame, rules: DisclosureRules) -> DataFrame:
+def _disclosing(docs: DataFrame, scanned: DataFrame, rules: DisclosureRules, scratch: Scratch) -> DataFrame:
     """``(value, term, disclosed)``: words that give an identifier away, and how far."""
     near = scanned.select("row", F.inline("near"))
-    joint = stored(near.groupBy("kind", "value", "term").agg(
-        F.count_distinct("row").alias("together"), F.count_distinct("around").alias("evidence")), "disclosure_candidates")
+    joint = scratch.store("candidates", near.groupBy("kind", "value", "term").agg(
+        F.count_distinct("row").alias("together"), F.count_distinct("around").alias("evidence")))
     near_kind = near.groupBy("kind", "term").agg(F.count_distinct("row").alias("near_kind"))
     with_kind = scanned.select(F.explode(F.array_distinct(F.col("found.kind"))).alias("kind")).groupBy("kind").agg(
         F.count("*").alias("with_kind"))
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    with_term = words.join(joint.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
+    # Counted before the join, so that a task sends each of its words once.
+    with_term = words.groupBy("term").agg(F.count("*").alias("with_term")).join(joint.select("term").distinct(), "term", "left_semi")
     with_value = scanned.select(F.explode(F.array_distinct(F.col("found.value"))).alias("value")).groupBy("value").agg(
         F.count("*").alias("with_value"))
     rows = docs.agg(F.count("*").alias("rows"))
@@ -156,9 +157,9 @@ def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     named = docs.select(F.col(f"`{key}`").alias("key"), row_key(key, text).alias("row"),
                         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    scanned = stored(named.select("key", "row", _scan(rules.reach)("text").alias("scan")).select("key", "row", "scan.*"),
-                     "personal_data")
-    disclosing = stored(_disclosing(named, scanned, rules), "disclosing_words")
+    scratch = Scratch(docs.sparkSession, "personal_data")
+    scanned = scratch.store("scanned", named.select("key", "row", _scan(rules.reach)("text").alias("scan")).select("key", "row", "scan.*"))
+    disclosing = scratch.store("disclosing", _disclosing(named, scanned, rules, scratch))
     held = scanned.select(F.col("row"), F.explode("found.value").alias("value")).distinct()
     terms = scanned.select("row", F.inline("words")).join(disclosing, "term").join(held, ["row", "value"])
     mask = F.when(F.max("disclosed") >= rules.remove, "").otherwise("[term]")
@@ -168,7 +169,7 @@ def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         F.concat(F.lit("["), s["kind"], F.lit("]")).alias("mask")))
     spans = F.when(F.col("terms").isNull(), base).otherwise(F.concat(base, "terms"))
-    return scanned.join(added, "row", "left").select(F.col("key").alias(key), "row", spans.alias("spans"))
+    return scratch.finish(scanned.join(added, "row", "left").select(F.col("key").alias(key), "row", spans.alias("spans")))
 
 
 def masked(text: str, spans: list) -> str:
@@ -187,8 +188,7 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: Di
     def clean(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if s is None or t is None else masked(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    spans = personal_spans(docs, key, text, rules).where(F.size("spans") > 0).select("row", "spans").dropDuplicates(["row"])
-    found = stored(spans, "personal_spans")
+    found = personal_spans(docs, key, text, rules).where(F.size("spans") > 0).select("row", "spans").dropDuplicates(["row"])
     rows = packed(docs, row_key(key, text).alias("row_id"), F.col(f"`{text}`").alias("body"))
     joined = rows.join(found.select(F.col("row").alias("found_row"), "spans"), F.col("row_id") == F.col("found_row"), "left")
     return unpacked(joined, docs.columns, **{text: clean("body", "spans")}).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -116,7 +116,7 @@ def measure_texts(docs: DataFrame, text: str = "text", lang: str = "lang",
         .withColumns({
             "words": split_words(F.col("body")),
             "listed": _listed(F.col("lang"), rules.common_words),
-            "lines": F.expr(rf"filter(split(body, '\n'), line -> line rlike '[^{SPACE_CLASS}]')"),
+            "lines": F.filter(F.split("body", "\n"), lambda line: line.rlike(f"[^{SPACE_CLASS}]")),
             "n_chars": F.char_length("body"),
         })
         .withColumn("counts", counts)
@@ -157,12 +157,13 @@ def _distance(mine: str, reference: str) -> Column:
             0D, (sum, part) -> sum + part) / 2))""")
 
 
-def judge_quality(measured: DataFrame, rules: ProfileRules = ProfileRules()) -> DataFrame:
+def judge_quality(measured: DataFrame, rules: ProfileRules = ProfileRules(), profiles: DataFrame | None = None) -> DataFrame:
     """All measured rows with ``base_failed``, both distances and the verdict ``kept``.
 
     ``class_distance`` and ``word_distance`` are null where the profile rule does not
     judge; such rows are kept if they pass the base rule. Repeated rows get equal
-    verdicts; an empty table gives an empty result. The working columns
+    verdicts; an empty table gives an empty result. ``profiles`` are the languages' histograms if they are
+    known already. The working columns
     ``class_shares``, ``word_shares`` and ``profile`` are left out.
     """
     n_words = F.col("n_words")
@@ -171,7 +172,7 @@ def judge_quality(measured: DataFrame, rules: ProfileRules = ProfileRules()) ->
     by_chance = F.sqrt((F.size("word_shares") - 1) / (8 * math.log(2) * n_words))
     alike = (F.coalesce(F.col("class_distance") <= rules.class_distance, F.lit(True))
              & F.coalesce(F.col("word_distance") <= rules.word_distance + by_chance, F.lit(True)))
-    profiles = language_profiles(measured, rules)
+    profiles = language_profiles(measured, rules) if profiles is None else profiles
     return (
         # There are at most as many profiles as word lists, so they always fit a broadcast.
         measured.join(F.broadcast(profiles), F.col("profile") == F.col("lang_profile"), "left")

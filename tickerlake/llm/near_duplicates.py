@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tickerlake.llm.components import components
-from tickerlake.llm.tables import stored
+from tickerlake.llm.tables import Scratch
 from tickerlake.llm.text import lower_ascii, once, split_words
 
 CHUNKS, CHUNK = 8, 5
@@ -122,12 +122,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b")
 
 
-def _grouped(shared: DataFrame, links: DataFrame | None) -> DataFrame:
+def _grouped(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Adds ``group``, the component so far, to the sets under shared keys."""
-    if links is None:
+    if groups is None:
         return shared.withColumn("group", F.col("node"))
-    found = stored(components(links), "duplicate_groups")
-    return shared.join(found, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    return shared.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
 def _similar_size(a: str, b: str, percent: int) -> Column:
@@ -182,34 +181,40 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     named = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
     hashed = named.select("id", shingle_set(F.col("text"), rules.shingle).alias("shingles"))
-    rows = stored(hashed.select("id", F.size("shingles").cast("long").alias("n"), F.xxhash64("shingles").alias("node"),
-                                signatures("shingles").alias("signature")).select("id", "n", "node", "signature.*"),
-                  "duplicate_rows")
+    scratch = Scratch(docs.sparkSession, "near_duplicates")
+    rows = scratch.store("rows", hashed.select("id", F.size("shingles").cast("long").alias("n"), F.xxhash64("shingles").alias("node"),
+                                signatures("shingles").alias("signature")).select("id", "n", "node", "signature.*"))
+    members = scratch.store("members", rows.select("id", "n", "node"))
 
     # Different sets can only be this similar if they have enough shingles in common.
     fewest = -(-rules.percent // (100 - rules.percent)) if rules.percent < 100 else 2**31 - 1
-    distinct = rows.where(F.col("n") >= fewest).groupBy("node").agg(
-        F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "keys", "marks")])
-    keyed = stored(distinct.select("node", "id", "n", "marks", F.explode("keys").alias("key")), "duplicate_keys")
+    nodes = scratch.store("nodes", rows.where(F.col("n") >= fewest).groupBy("node").agg(
+        F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "keys", "marks", "parity")]))
+    scratch.drop("rows")
+    # Only keys and numbers of sets are dealt out; few sets share a key, and only these need their marks.
+    keyed = nodes.select("node", F.explode("keys").alias("key"))
     met = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    shared = stored(keyed.join(met.select("key"), "key"), "duplicate_shared_keys")
+    meetings = scratch.store("meetings", keyed.join(met.select("key"), "key"))
+    shared = scratch.store("shared", meetings.join(nodes.select("node", "id", "n", "marks"), "node"))
+    scratch.drop("meetings")
 
     # One text of each candidate set is read again, which costs less than storing all sets.
-    wanted = stored(shared.select("id", "node").distinct(), "duplicate_candidates")
+    wanted = scratch.store("candidates", shared.select("id", "node").distinct())
     texts = named.join(wanted, "id").select("node", shingle_set(F.col("text"), rules.shingle).alias("shingles"))
-    sets = stored(texts.where(F.xxhash64("shingles") == F.col("node")).dropDuplicates(["node"]), "duplicate_sets")
+    sets = scratch.store("sets", texts.where(F.xxhash64("shingles") == F.col("node")).dropDuplicates(["node"]))
+    profiles = scratch.store("profiles", nodes.join(wanted.select("node"), "node", "left_semi").select("node", "keys", "parity"))
+    scratch.drop("nodes")
 
-    profiles = rows.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "keys", "parity")
-
-    links = None
+    links, groups = None, None
     for step in range(rules.rounds + 1):
-        grouped = _grouped(shared, links)
+        grouped = _grouped(shared, groups)
         pairs = _promising(grouped, rules.percent, step) if step < rules.rounds else _remaining(grouped, profiles, rules.percent)
-        found = stored(_linked(pairs, sets, rules.percent), "duplicate_links")
+        found = scratch.store(f"links_{step}", _linked(pairs, sets, rules.percent))
         links = found if links is None else links.union(found)
-    groups = rows.select("id", "n", "node").join(stored(components(links), "duplicate_groups"), "node", "left").withColumn("group", F.coalesce("component", "node"))
-    lowest = groups.where("n > 0").groupBy("group").agg(F.min("id").alias("lowest"))
-    return groups.join(lowest, "group", "left").select(
+        groups = scratch.store(f"groups_{step}", components(links))
+    grouped = _grouped(members, groups)
+    lowest = grouped.where("n > 0").groupBy("group").agg(F.min("id").alias("lowest"))
+    return scratch.finish(grouped.join(lowest, "group", "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("lowest")).otherwise(F.col("id")).alias("component_id"),
-    ).withColumn("kept", F.col(f"`{key}`").eqNullSafe(F.col("component_id")))
+    ).withColumn("kept", F.col(f"`{key}`").eqNullSafe(F.col("component_id"))))

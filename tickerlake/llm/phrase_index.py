@@ -1,9 +1,9 @@
 """Benchmark passages in training texts, found with a positional inverted index.
 
-The index stores, for every word that a benchmark uses, where it stands in the training
-texts. A passage is looked up by the posting lists of its rarest words: positions are
-moved back by each word's offset in the passage, and only places where both lists agree
-are compared with the whole passage. Frequent words are thus never expanded on their own.
+A passage is looked up by its rarest words, so only these are indexed: the index stores where
+each of them stands in the training texts. Positions are moved back by each word's offset in the
+passage, and only places where both lists agree are compared with the whole passage, in texts
+that are read again. Frequent words are thus never expanded on their own.
 
 * An exact match is a run of words equal to a window of the item (ten words, or the
   whole of a shorter item), longest run first.
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.llm.tables import stored
+from tickerlake.llm.tables import Scratch, broadcast_if_small, stored
 from tickerlake.llm.text import lower_ascii, row_key, split_words
 
 # Words are runs of ASCII letters, digits and any non-ASCII characters.
@@ -42,18 +42,16 @@ def _terms(text: Column) -> Column:
     return F.transform(split_words(lower_ascii(text), SEPARATORS), lambda w: F.xxhash64(w))
 
 
-def build_index(docs: DataFrame, vocabulary: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Stored postings ``(term, doc, at)`` of the vocabulary's terms in all texts."""
-    tokens = docs.select(row_key(key, text).alias("doc"), F.posexplode(_terms(F.col(f"`{text}`"))).alias("at", "term"))
-    return stored(tokens.join(vocabulary, "term").select("term", "doc", "at"), "phrase_index")
+def postings_of(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(doc, at, term)``: every word of every text."""
+    return docs.select(row_key(key, text).alias("doc"), F.posexplode(_terms(F.col(f"`{text}`"))).alias("at", "term"))
 
 
-def _rarest_words(terms: DataFrame, postings: DataFrame, rules: MatchRules) -> DataFrame:
+def _rarest_words(terms: DataFrame, counts: DataFrame, rules: MatchRules) -> DataFrame:
     """``(item, probe, rank, offset, term, lists)``: the two rarest words of every window.
 
     Windows of an item with the same two words share one probe, named by its first window.
     """
-    counts = postings.groupBy("term").count()
     windows = terms.select("item", "offset", "term", F.explode(F.expr(
         f"sequence(greatest(0, offset - {rules.window - 1}), greatest(0, least(offset, n - {rules.window})))"
     )).alias("window"))
@@ -76,9 +74,13 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     """
     known = items.select(row_key(item_key, item_text).alias("item"), F.col(f"`{item_key}`").alias(item_key),
                          _terms(F.col(f"`{item_text}`")).alias("terms")).distinct()
-    terms = stored(known.select("item", F.size("terms").alias("n"), F.posexplode("terms").alias("offset", "term")), "benchmark_terms")
-    postings = build_index(docs, terms.select("term").distinct(), key, text)
-    probes = stored(_rarest_words(terms, postings, rules), "benchmark_probes")
+    scratch = Scratch(docs.sparkSession, "phrase_index")
+    terms = scratch.store("terms", known.select("item", F.size("terms").alias("n"), F.posexplode("terms").alias("offset", "term")))
+    words = docs.select(F.explode(_terms(F.col(f"`{text}`"))).alias("term")).groupBy("term").count()
+    counts = scratch.store("counts", words.join(terms.select("term").distinct(), "term"))
+    probes = scratch.store("probes", _rarest_words(terms, counts, rules))
+    rare = broadcast_if_small(scratch.store("rare", probes.select("term").distinct()))
+    postings = scratch.store("index", postings_of(docs, key, text).join(rare, "term"))
 
     # Both lists of a probe meet within reach of each other; exact matches are a special case.
     lists = probes.join(postings, "term").select("item", "probe", "lists", "rank", "doc", "at", (F.col("at") - F.col("offset")).alias("shift"))
@@ -87,14 +89,16 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     second = lists.where("rank = 2").select("item", "probe", "doc", F.col("at").alias("at2"), F.col("shift").alias("shift2"))
     met = first.join(second, ["item", "probe", "doc"], "left").where(
         (F.col("lists") == 1) | (F.abs(F.col("at2") - F.col("at")) <= reach))
-    places = stored(met.groupBy("item", "probe", "doc", "at", "shift").agg(
-        F.max((F.col("lists") == 1) | (F.col("shift") == F.col("shift2"))).alias("aligned")), "benchmark_places")
-    near_by = postings.join(places.select("doc").distinct(), "doc", "left_semi")
+    places = scratch.store("places", met.groupBy("item", "probe", "doc", "at", "shift").agg(
+        F.max((F.col("lists") == 1) | (F.col("shift") == F.col("shift2"))).alias("aligned")))
+    scratch.drop("index")
+    texts = broadcast_if_small(scratch.store("texts", places.select("doc").distinct()))
+    near_by = scratch.store("near_by", postings_of(docs.join(texts, row_key(key, text) == texts["doc"], "left_semi"), key, text))
 
     exact = _exact_runs(places.where("aligned").select("item", "doc", "shift").distinct(), terms, near_by, rules)
     near = _near_places(places.select("item", "probe", "doc", "at"), terms, near_by, rules)
     found = exact.unionByName(near)
-    return found.join(known.select("item", item_key), "item").select("doc", item_key, "kind", "start", "length")
+    return scratch.finish(found.join(known.select("item", item_key), "item").select("doc", item_key, "kind", "start", "length"))
 
 
 def _exact_runs(aligned: DataFrame, terms: DataFrame, postings: DataFrame, rules: MatchRules) -> DataFrame:

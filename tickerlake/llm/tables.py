@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake.workspace import run_folder
 
@@ -21,6 +22,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return _written(df, run_folder(df.sparkSession, name))
 
 
+def broadcast_if_small(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """``keys``, a stored table of one number a row, marked for a broadcast join if it has at most ``most`` rows.
+
+    Two million numbers take 16 MB. A longer table is joined by a shuffle.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 class Scratch:
     """The intermediate tables of one run, in a new folder of their own.
 
@@ -38,6 +47,12 @@ class Scratch:
         self.made.add(name)
         return _written(df, f"{self.folder}/{name}")
 
+    def finish(self, df: DataFrame) -> DataFrame:
+        """The stored result of the run; all other tables are deleted."""
+        result = self.store("result", df)
+        self.drop(*self.made - {"result"})
+        return result
+
     def drop(self, *names: str) -> None:
         """Deletes tables that this run stored."""
         for name in self.made.intersection(names):
