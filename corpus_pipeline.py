@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.disclosure import sanitise
 from tickerlake.llm.jobs import word_tokenizer
-from tickerlake.llm.language_profile import judge_quality, measure_texts
+from tickerlake.llm.language_profile import judge_quality, language_profiles, measure_texts
 from tickerlake.llm.near_duplicates import near_duplicates
 from tickerlake.llm.packing import pack_documents
 from tickerlake.llm.phrase_index import find_passages
@@ -24,20 +24,22 @@ from tickerlake.sources.files import read_table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops texts that are too short, repeat themselves or don't look like their language."""
     whole = docs.select(F.struct("*").alias("document"), "text", "lang")
-    judged = judge_quality(stored(measure_texts(whole).drop("text", "lang"), "measured_documents"))
-    return judged.where("kept").select("document.*")
+    measured = measure_texts(whole)
+    # Texts are measured twice, which takes no disk; the languages' histograms are all that is stored.
+    profiles = stored(language_profiles(measured), "language_profiles")
+    return judge_quality(measured, profiles=profiles).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of every group that shares most of its five-word shingles."""
-    copies = stored(near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "dropped_copies")
+    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that repeat passages of the benchmark."""
     found = find_passages(docs, read_table(spark, tables_dir, "benchmark")).where("kind = 'exact'")
-    leaks = stored(found.select("doc").distinct(), "contaminated_documents")
+    leaks = found.select("doc").distinct()
     return docs.join(leaks, row_key("doc_id", "text") == leaks["doc"], "left_anti")
 
 
