@@ -12,22 +12,21 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.disclosure import sanitise
 from tickerlake.llm.jobs import word_tokenizer
-from tickerlake.llm.language_profile import judge_quality, language_profiles, measure_texts
+from tickerlake.llm.language_profile import judge_quality, measure_texts
 from tickerlake.llm.near_duplicates import near_duplicates
 from tickerlake.llm.packing import pack_documents
 from tickerlake.llm.phrase_index import find_passages
-from tickerlake.llm.tables import stored
+from tickerlake.llm.tables import broadcast_if_small, stored
 from tickerlake.llm.text import row_key
 from tickerlake.sources.files import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops texts that are too short, repeat themselves or don't look like their language."""
-    whole = docs.select(F.struct("*").alias("document"), "text", "lang")
-    measured = measure_texts(whole)
-    # Texts are measured twice, which takes no disk; the languages' histograms are all that is stored.
-    profiles = stored(language_profiles(measured), "language_profiles")
-    return judge_quality(measured, profiles=profiles).where("kept").select("document.*")
+    row = F.xxhash64("doc_id", "text", "lang")
+    measured = stored(measure_texts(docs.select(row.alias("row"), "text", "lang")).drop("text", "lang"), "text_measures")
+    rejected = stored(judge_quality(measured).where("NOT kept").select("row").distinct(), "rejected_documents")
+    return docs.join(broadcast_if_small(rejected), row == rejected["row"], "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
