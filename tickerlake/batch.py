@@ -327,6 +327,16 @@ def price_moving_average(spark: SparkSession, tables_dir: str, window: int = 20)
     return timeseries.price_moving_average(_daily(spark, tables_dir), window)
 
 
+def split_adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily prices with the share splits found in them, and adjusted for all later splits."""
+    return timeseries.split_adjusted_prices(_daily(spark, tables_dir))
+
+
+def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily index of the whole market, weighted by liquidity."""
+    return timeseries.market_index(_daily(spark, tables_dir))
+
+
 def ticker_period_return(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Price return between first and last priced day in the period (default: all days)."""
     daily = _daily(spark, tables_dir)

@@ -149,3 +149,57 @@ def liquid_universe(daily: DataFrame, start, end, min_liquidity: float = 1_000_0
         F.bool_and(ok).alias("_all_liquid"),
     )
     return agg.where("_all_liquid").drop("_all_liquid")
+
+
+def split_adjusted_prices(daily: DataFrame) -> DataFrame:
+    """Every priced day with the split found on it and the price in today's shares.
+
+    The share count follows from price, price-to-book and equity. A day is a split when the count
+    has changed by half or more since the ticker's last usable day and the price has moved against it,
+    so that the company's value is about the same. Earlier prices are divided by the
+    factors of all later splits, so the newest price never changes.
+    """
+    past = Window.partitionBy("ticker").orderBy("date")
+    usable = (F.col("Cotacao") > 0) & (F.col("PVP") > 0) & (F.col("PatrimLiq") > 0)
+    now = F.when(usable, F.struct((F.col("PatrimLiq") * F.col("PVP") / F.col("Cotacao")).alias("shares"), F.col("Cotacao").alias("price")))
+    known = daily.where("Cotacao IS NOT NULL").select("ticker", "date", "Cotacao", now.alias("now")).withColumn(
+        "before", F.last("now", ignorenulls=True).over(past.rowsBetween(Window.unboundedPreceding, -1)))
+    shares, price = F.col("now.shares") / F.col("before.shares"), F.col("now.price") / F.col("before.price")
+    split = ((shares >= 1.5) | (shares <= 1 / 1.5)) & (shares * price).between(0.8, 1.25)
+    factor = F.when(split & (shares > 1), F.floor(shares + 0.5).cast("double")).when(split, 1 / F.floor(1 / shares + 0.5)).otherwise(1.0)
+    later = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    return known.select("ticker", "date", "Cotacao", factor.alias("split_factor")).withColumn(
+        "adjusted", F.col("Cotacao") / F.coalesce(F.product("split_factor").over(later), F.lit(1.0)))
+
+
+def market_index(daily: DataFrame) -> DataFrame:
+    """Level of the whole market on every day with rows, weighted by liquidity; the first day is 100.
+
+    Prices and liquidity carry forward until a ticker's next row, so only rows can change the index: a row
+    adds its price change, and moves its ticker into or out of the members. Running sums over the days
+    replace a panel of all tickers on all days. Weights are summed as decimals, which leaves
+    no rounding behind when members go.
+    """
+    past = Window.partitionBy("ticker").orderBy("date")
+    known = daily.select("ticker", "date", *[F.last(c, ignorenulls=True).over(past.rowsBetween(Window.unboundedPreceding, 0)).alias(name)
+                                             for c, name in (("Cotacao", "price"), ("Liq2meses", "weight"))])
+    steps = known.withColumns({"old_price": F.lag("price").over(past), "old_weight": F.lag("weight").over(past)})
+
+    def member(price: str, weight: str):
+        return F.coalesce((F.col(price) > 0) & (F.col(weight) > 0), F.lit(False))
+
+    def weight_of(price: str, weight: str):
+        return F.when(member(price, weight), F.col(weight).cast("decimal(28,6)")).otherwise(0)
+
+    was = member("old_price", "old_weight")
+    days = steps.groupBy("date").agg(
+        F.sum(member("price", "weight").cast("long") - was.cast("long")).alias("joined"),
+        F.sum(weight_of("price", "weight") - weight_of("old_price", "old_weight")).alias("gained"),
+        F.sum(F.when(was, F.col("old_weight") * (F.col("price") / F.col("old_price") - 1)).otherwise(0.0)).alias("moved"))
+    # One row per day is left, so these windows are as long as the history has days.
+    earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    totals = days.select("date", "moved", F.coalesce(F.sum("joined").over(earlier), F.lit(0)).alias("members"),
+                         F.sum("gained").over(earlier).cast("double").alias("weight"))
+    change = F.when(F.col("members") > 0, 1 + F.col("moved") / F.col("weight")).otherwise(1.0)
+    return totals.withColumn("change", change).select(
+        "date", "members", (100 * F.product("change").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))).alias("level"))
