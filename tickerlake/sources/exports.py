@@ -47,7 +47,10 @@ def object_lines(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
 
 
 def _numbered_lines(objects: DataFrame) -> DataFrame:
-    with_lines = objects.select("object_key", F.regexp_extract_all("body", F.lit(_RECORD_PATTERN), 1).alias("_lines")).select(
+    # Without quotes every line is a record, and splitting is faster.
+    records = F.when(F.col("body").contains('"'), F.regexp_extract_all("body", F.lit(_RECORD_PATTERN), 1)).otherwise(
+        F.split("body", "\r\n|\r|\n"))
+    with_lines = objects.select("object_key", records.alias("_lines")).select(
         "object_key",
         F.get(F.col("_lines"), 0).alias("header"),
         F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))).alias("_data"),
@@ -135,7 +138,7 @@ def typed_export_rows(lines: DataFrame) -> DataFrame:
         F.inline(F.array(F.struct(csv_fields("line").alias("_fields")))),
     )
     # A quote that opens a field and is never closed: the record's end is not known.
-    values, oks = [], [~F.col("line").rlike(_OPEN_QUOTE)]
+    values, oks = [], [~(F.col("line").contains('"') & F.col("line").rlike(_OPEN_QUOTE))]
     for i, name in enumerate(SILVER_COLUMNS):
         pos = F.get(F.col("header_pos"), i)
         raw = F.when(pos > 0, F.get(F.col("_fields"), pos - 1))
