@@ -58,7 +58,7 @@ def test_latest_per_ticker_and_dedupe_restart(spark, small_tables, scratch):
     assert bag(jobs.read_kept(spark, f"{scratch}/latest").collect()) == bag(expected_latest.collect())
     expected_unique = bronze.where(F.col("LOADED_DATE").isNotNull()).distinct()
     assert bag(spark.read.parquet(f"{scratch}/dedupe").collect()) == bag(expected_unique.collect())
-    counts = jobs.daily_counts_table(jobs.read_kept(spark, f"{scratch}/counts"))
+    counts = jobs.daily_counts_table(spark.read.parquet(f"{scratch}/counts"))
     doubled = bronze.unionByName(spark.createDataFrame(chunks[0].to_pylist(), BRONZE_SCHEMA))
     expected_counts = doubled.where(F.col("LOADED_DATE").isNotNull()).groupBy(
         F.to_timestamp_ntz(F.date_format("LOADED_DATE", "yyyy-MM-dd")).alias("window_start")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import (
+    backtest,
     cross_section,
     dimensions,
     extraction,
@@ -430,6 +431,17 @@ def magic_formula_ranking(spark: SparkSession, tables_dir: str, k: int = 30,
     return screens.magic_formula_ranking(_current(spark, tables_dir), k, min_liquidity)
 
 
+def backtest_magic_formula(spark: SparkSession, tables_dir: str, k: int = 30,
+                           min_liquidity: float = 0.0) -> DataFrame:
+    """Monthly returns of the best-ranked tickers against those of the whole market."""
+    return backtest.backtest_magic_formula(_daily(spark, tables_dir), k, min_liquidity)
+
+
+def metric_predictive_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each metric ranked tickers by the return of the month that followed."""
+    return backtest.metric_predictive_power(_daily(spark, tables_dir))
+
+
 def ticker_nearest_peers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Exact k most similar current tickers by standardised PL, PVP, ROE, DivYield."""
     return peers.ticker_nearest_peers(_current(spark, tables_dir), k)
@@ -668,7 +680,7 @@ def stream_daily_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_daily_load_counts")
     streams.stream_daily_load_counts(_stream_of(spark, tables_dir, "bronze_snapshots"),
                                      f"{out}/counts", f"{out}/_checkpoint")
-    return streams.daily_counts_table(streams.read_kept(spark, f"{out}/counts"))
+    return streams.daily_counts_table(spark.read.parquet(f"{out}/counts"))
 
 
 def stream_latest_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:

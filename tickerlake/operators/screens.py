@@ -22,27 +22,26 @@ def value_screen(current: DataFrame, max_pl: float = 15.0, max_pvp: float = 1.5,
     )
 
 
-def magic_formula_ranking(current: DataFrame, k: int = 30, min_liquidity: float = 0.0) -> DataFrame:
+def magic_formula_ranking(current: DataFrame, k: int = 30, min_liquidity: float = 0.0, by: tuple[str, ...] = ()) -> DataFrame:
     """Rank by earnings yield (EV/EBIT ascending) plus return on capital (ROIC
     descending); keep every ticker whose score is at most the k-th smallest.
 
-    The eligible set is one row per ticker (bounded by the listed universe), so
-    the global ranks run over a small table.
+    With ``by``, each group of those columns is ranked on its own. A group's eligible set is one
+    row per ticker (bounded by the listed universe), so its ranks run over a small table.
     """
+    group = Window.partitionBy(*by)
     eligible = current.where(
         (F.col("Ev_Ebit") > 0) & F.col("ROIC").isNotNull()
         & F.col("Liq2meses").isNotNull() & (F.col("Liq2meses") >= min_liquidity)
-    ).select("ticker", "Ev_Ebit", "ROIC")
+    ).select(*by, "ticker", "Ev_Ebit", "ROIC")
     ranked = eligible.select(
         "*",
-        F.rank().over(Window.orderBy(F.col("Ev_Ebit").asc())).cast("int").alias("ev_rank"),
-        F.rank().over(Window.orderBy(F.col("ROIC").desc())).cast("int").alias("roic_rank"),
+        F.rank().over(group.orderBy(F.col("Ev_Ebit").asc())).cast("int").alias("ev_rank"),
+        F.rank().over(group.orderBy(F.col("ROIC").desc())).cast("int").alias("roic_rank"),
     ).withColumn("score", (F.col("ev_rank") + F.col("roic_rank")).cast("int"))
-    cut = ranked.select(
-        "*", F.row_number().over(Window.orderBy("score", "ticker")).alias("_pos")
-    )
-    kth = cut.where(F.col("_pos") == k).select(F.max("score")).scalar()
-    return cut.where(F.col("score") <= F.coalesce(kth, F.lit(2**31 - 1))).drop("_pos")
+    cut = ranked.withColumn("_pos", F.row_number().over(group.orderBy("score", "ticker")))
+    kth = F.max(F.when(F.col("_pos") == k, F.col("score"))).over(group)
+    return cut.withColumn("_kth", kth).where("_kth IS NULL OR score <= _kth").drop("_pos", "_kth")
 
 
 def approx_distinct_tickers_per_day(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -16,11 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tickerlake.operators import snapshots
@@ -147,55 +145,40 @@ def stream_latest_per_ticker(bronze: DataFrame, out: str, checkpoint: str) -> No
     run_available(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-_DAY_STATE = "rows long, loads array<long>, tickers array<string>"
-_DAY_OUT = "day string, rows long, loads long, tickers long"
-
-
 def stream_daily_load_counts(bronze: DataFrame, out: str, checkpoint: str) -> None:
     """Running per-day rows, distinct loads and distinct tickers, late rows included.
 
-    Distinct counts are not streaming aggregates, so each day keys a small state
-    (its row count and the sets of its load times and tickers, bounded by the
-    listed tickers) kept by ``applyInPandasWithState``; updated days are upserted
-    into the kept table.
+    The state has one entry for each day, for each load of a day and for each ticker of a day. Repeats are
+    combined before the shuffle, so neither a busy day nor a frequent ticker fills a task. A load or
+    ticker counts in the micro-batch that sees it first: then its first and last batch time are the
+    same. Each micro-batch adds a few rows per day, which :func:`daily_counts_table` sums up.
     """
-
-    def count_day(key, batches, state: GroupState):
-        # Defined here so it is shipped to Python workers by value.
-        rows, loads, tickers = 0, set(), set()
-        if state.exists:
-            rows, old_loads, old_tickers = state.get
-            loads, tickers = set(old_loads), set(old_tickers)
-        for pdf in batches:
-            rows += len(pdf)
-            loads.update(int(x) for x in pdf["_micros"].tolist())
-            tickers.update(pdf["Papel"].dropna().tolist())
-        state.update((rows, sorted(loads), sorted(tickers)))
-        yield pd.DataFrame({"day": [key[0]], "rows": [rows], "loads": [len(loads)], "tickers": [len(tickers)]})
-
-    rows = bronze.where(F.col("LOADED_DATE").isNotNull()).select(
-        F.date_format("LOADED_DATE", "yyyy-MM-dd").alias("day"),
-        snapshots.epoch_micros("LOADED_DATE").alias("_micros"),
-        "Papel",
-    )
-    counted = rows.groupBy("day").applyInPandasWithState(
-        count_day, _DAY_OUT, _DAY_STATE, "Update", GroupStateTimeout.NoTimeout
+    marks = F.array(
+        F.struct(F.lit("rows").alias("kind"), F.lit("").alias("name")),
+        F.struct(F.lit("loads").alias("kind"), F.col("LOADED_DATE").cast("string").alias("name")),
+        F.struct(F.lit("tickers").alias("kind"), F.col("Papel").alias("name")),
     )
+    seen = bronze.where(F.col("LOADED_DATE").isNotNull()).select(
+        F.date_format("LOADED_DATE", "yyyy-MM-dd").alias("day"), F.current_timestamp().alias("at"), F.inline(marks))
+    counted = seen.where(F.col("name").isNotNull()).groupBy("day", "kind", "name").agg(
+        F.count("*").alias("rows"), F.min("at").alias("first"), F.max("at").alias("last"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into_kept(batch, batch_id, out, ["day"])
+        new = F.col("first") == F.col("last")
+        _write_batch(batch.groupBy("day").agg(
+            F.max(F.when(F.col("kind") == "rows", F.col("rows"))).alias("rows"),
+            F.count_if(new & (F.col("kind") == "loads")).alias("loads"),
+            F.count_if(new & (F.col("kind") == "tickers")).alias("tickers")), out, batch_id)
 
     run_available(counted.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-def daily_counts_table(kept: DataFrame) -> DataFrame:
-    """The kept per-day counts as one-day windows."""
+def daily_counts_table(counts: DataFrame) -> DataFrame:
+    """The counts of all micro-batches as one-day windows; ``rows`` is a running total, the others are additions."""
     start = F.to_timestamp_ntz(F.col("day"))
-    return kept.select(
-        start.alias("window_start"),
-        (start + F.expr("INTERVAL 1 DAY")).alias("window_end"),
-        "rows", "loads", "tickers",
-    )
+    return counts.groupBy("day").agg(
+        F.max("rows").alias("rows"), F.sum("loads").alias("loads"), F.sum("tickers").alias("tickers")).select(
+        start.alias("window_start"), (start + F.expr("INTERVAL 1 DAY")).alias("window_end"), "rows", "loads", "tickers")
 
 
 # Batch of the rows that a warehouse holds before a stream appends to it.
