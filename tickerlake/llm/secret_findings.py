@@ -1,7 +1,8 @@
 """Secrets in documents, with false positives removed by a random forest.
 
-Any long run of key-like characters that has both letters and digits is a finding. Most are
-harmless: checksums, identifiers, examples. A random forest trained on labelled findings
+A finding is any long run of key-like characters that has both letters and digits, and whatever is
+assigned to a secret word, as in ``password = "..."``, at any length. Most are harmless:
+checksums, identifiers, settings, examples. A random forest trained on labelled findings
 decides by the finding's length, how often its characters change their class, how much of it
 is dictionary words, the path it was found under, and the words beside it.
 """
@@ -24,6 +25,8 @@ DICTIONARY = ("access", "account", "build", "class", "client", "commit", "config
 SECRET_WORDS = ("api", "auth", "bearer", "credential", "key", "passwd", "password", "private", "pwd", "secret", "token")
 HARMLESS_WORDS = ("blob", "build", "checksum", "commit", "digest", "etag", "guid", "hash", "id", "md5", "revision", "sha1", "sha256", "uuid")
 HARMLESS_PATHS = ("demo", "doc", "example", "fixture", "mock", "sample", "spec", "test", "vendor")
+# A secret word, perhaps as part of a longer name, an assignment, and the start of the value.
+ASSIGNED = rf"""(?i)(?:{'|'.join(SECRET_WORDS)})[A-Za-z0-9_\-]*["'\])]*\s*[:=][:=>]*\s*["'`]*([^\s"'`:=>]\S*)"""
 FEATURES = ("length", "digits", "capitals", "changes", "dictionary", "harmless_path", "secret_beside", "harmless_beside")
 
 
@@ -33,13 +36,24 @@ def find_keys(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Null and empty texts have none. Input columns named like an added one are replaced.
     """
-    rows = packed(docs, split_words(F.col(f"`{text}`")).alias("words"))
-    long = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= SHORTEST, i)), lambda i: i.isNotNull())
-    found = rows.withColumn("word_at", F.explode(long)).withColumn("word", F.get("words", F.col("word_at")))
+    body = F.col(f"`{text}`")
+    rows = packed(docs, split_words(body).alias("words"), F.coalesce(body.rlike(ASSIGNED), F.lit(False)).alias("assigns"))
+
+    def up_to(at: Column) -> Column:
+        """The word and the two before it: an assigned value ends them."""
+        return F.concat_ws(" ", *[F.get("words", at + i) for i in (-2, -1, 0)])
+
+    value = F.regexp_extract(up_to(F.col("word_at")), f"{ASSIGNED}$", 1)
+    some = F.filter(F.transform("words", lambda w, i: F.when(
+        (F.length(w) >= SHORTEST) | F.col("assigns") & up_to(i).rlike(f"{ASSIGNED}$"), i)), lambda i: i.isNotNull())
+    found = rows.withColumn("word_at", F.explode(some)).withColumn("word", F.get("words", F.col("word_at"))).withColumn(
+        "value", F.when(F.col("assigns"), F.regexp_replace(value, r"""["'`,;.)\]}>]+$""", "")).otherwise(""))
     beside = F.lower(F.concat_ws(" ", *[F.get("words", F.col("word_at") + i) for i in (-2, -1)],
-                                 F.regexp_replace("word", KEY, " "), F.get("words", F.col("word_at") + 1)))
-    keys = found.select("row", "word_at", beside.alias("beside"), F.explode(F.regexp_extract_all("word", F.lit(KEY), F.lit(0))).alias("finding"))
-    keys = keys.where(F.col("finding").rlike("[0-9]") & F.col("finding").rlike("[A-Za-z]"))
+                                 F.regexp_replace(F.replace("word", F.col("value"), F.lit(" ")), KEY, " "), F.get("words", F.col("word_at") + 1)))
+    runs = F.filter(F.regexp_extract_all("word", F.lit(KEY), F.lit(0)), lambda run: (
+        run.rlike("[0-9]") & run.rlike("[A-Za-z]") & ~F.contains(F.col("value"), run)))
+    findings = F.concat(runs, F.filter(F.array("value"), lambda v: v != ""))
+    keys = found.select("row", "word_at", beside.alias("beside"), F.explode(findings).alias("finding"))
     columns = [c for c in docs.columns if c != text]
     return unpacked(keys, columns, word_at=F.col("word_at").cast("long"), finding=F.col("finding"), beside=F.col("beside"))
 
@@ -76,7 +90,12 @@ def train_forest(labelled: DataFrame, path: str = "path", label: str = "is_secre
 
 
 def confirmed_secrets(docs: DataFrame, forest: PipelineModel, text: str = "text", path: str = "source") -> DataFrame:
-    """All findings of ``find_keys`` with the forest's verdict ``is_secret``."""
-    judged = forest.transform(describe(find_keys(docs, text), path))
-    return judged.withColumn("is_secret", F.col("prediction") == 1).drop(
-        *FEATURES, "features", "rawPrediction", "probability", "prediction")
+    """All findings of ``find_keys`` with the forest's verdict ``is_secret``.
+
+    An input column of that name is replaced; all others are kept, whatever they are called.
+    An empty table gives an empty result.
+    """
+    found = find_keys(docs, text).drop("is_secret")
+    judged = forest.transform(describe(found.select(
+        F.struct("*").alias("found"), "finding", "beside", F.col(f"`{path}`").alias("path")), "path"))
+    return judged.select("found.*", (F.col("prediction") == 1).alias("is_secret"))
