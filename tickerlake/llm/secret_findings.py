@@ -47,9 +47,11 @@ def find_keys(docs: DataFrame, text: str = "text") -> DataFrame:
     some = F.filter(F.transform("words", lambda w, i: F.when(
         (F.length(w) >= SHORTEST) | F.col("assigns") & up_to(i).rlike(f"{ASSIGNED}$"), i)), lambda i: i.isNotNull())
     found = rows.withColumn("word_at", F.explode(some)).withColumn("word", F.get("words", F.col("word_at"))).withColumn(
-        "value", F.when(F.col("assigns"), F.regexp_replace(value, r"""["'`,;.)\]}>]+$""", "")).otherwise(""))
+        "ending", F.when(F.col("assigns"), value).otherwise("")).withColumn(
+        "value", F.regexp_replace("ending", r"""["'`,;.)\]}>]+$""", ""))
+    before = F.left(F.col("word"), F.length("word") - F.length("ending"))
     beside = F.lower(F.concat_ws(" ", *[F.get("words", F.col("word_at") + i) for i in (-2, -1)],
-                                 F.regexp_replace(F.replace("word", F.col("value"), F.lit(" ")), KEY, " "), F.get("words", F.col("word_at") + 1)))
+                                 F.regexp_replace(before, KEY, " "), F.get("words", F.col("word_at") + 1)))
     runs = F.filter(F.regexp_extract_all("word", F.lit(KEY), F.lit(0)), lambda run: (
         run.rlike("[0-9]") & run.rlike("[A-Za-z]") & ~F.contains(F.col("value"), run)))
     findings = F.concat(runs, F.filter(F.array("value"), lambda v: v != ""))
