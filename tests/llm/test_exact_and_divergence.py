@@ -115,6 +115,15 @@ def test_manifest_of_one_row_and_of_none(spark):
     assert [(r["folded"] == r["root"], r["rest"] == r["leaf"]) for r in both.collect()] == [(True, True)] * 2
 
 
+def test_manifest_whose_last_short_run_fills_the_run_above(spark):
+    docs = spark.range(127).withColumnRenamed("id", "doc_id").withColumn("lang", F.lit("en"))
+    root, paths = _tree([_h(f"{len(str(i))}:{i}") for i in range(127)])
+    expected = {i: (root, _h(*[digest for place, run in path for digest in run[:place] + run[place + 1 :]])) for i, path in enumerate(paths)}
+    for levels in (1, 4):
+        got = build_manifest(docs, ["doc_id"], block_levels=levels).withColumn("proof", F.sha2(siblings(F.col("witness")), 256))
+        assert {r["doc_id"]: (r["root"], r["proof"]) for r in got.collect()} == expected
+
+
 def _expected_audit(rows: list[tuple], rules: AuditRules) -> Counter:
     counts, seen, groups = Counter(), Counter(), defaultdict(set)
     for _, source, lang, _, text, *_ in rows:

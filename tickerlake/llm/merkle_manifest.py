@@ -90,8 +90,8 @@ class GrowingTree:
 
     def root(self) -> str:
         """Completes the last runs, however short, and gives the digest on top."""
-        for level, run in enumerate(self.open[:-1]):
-            if run:
+        for level in range(len(self.open) - 1):
+            if self.open[level]:  # a short run may have filled, and so completed, the one above
                 self._complete(level)
         return self.open[-1][0].digest
 
