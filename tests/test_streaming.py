@@ -1,14 +1,16 @@
 """Streams stopped and restarted from their checkpoint neither lose nor repeat rows."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from tickerlake import batch
 from tickerlake.operators import snapshots
-from tickerlake.schema import BRONZE_SCHEMA
+from tickerlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, PAGE_HEADERS
 from tickerlake.sources.files import read_table
 from tickerlake.streaming import jobs
 
@@ -65,3 +67,32 @@ def test_latest_per_ticker_and_dedupe_restart(spark, small_tables, scratch):
     ).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("LOADED_DATE").alias("loads"),
           F.count_distinct("Papel").alias("tickers"))
     assert bag(counts.select("window_start", "rows", "loads", "tickers").collect()) == bag(expected_counts.collect())
+
+
+@pytest.fixture(scope="module")
+def tables_in_folders(spark, tmp_path_factory):
+    """Made-up snapshots, pages and companies; each table is a folder of several files."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    loads = [dt.datetime(2024, 3, day, 18) for day in (1, 4, 5)] + [None]
+    rows = [(f"ABC{i % 7}3", *["1,5"] * (len(BRONZE_COLUMNS) - 2), loads[i % 4]) for i in range(60)]
+    cells = "".join(f"<td>{cell}</td>" for cell in ["ABCD3", *["2,5"] * 20])
+    heads = "".join(f"<th>{head}</th>" for head in PAGE_HEADERS)
+    page = f"<table id='resultado'><thead><tr>{heads}</tr></thead><tbody><tr>{cells}</tr></tbody></table>".encode()
+    tables = {
+        "bronze_snapshots": spark.createDataFrame(rows, BRONZE_SCHEMA),
+        "landed_pages": spark.createDataFrame([(f"landing/{i}", loads[i % 3], "utf-8", bytearray(page)) for i in range(9)],
+                                              "page_key string, fetched_at timestamp_ntz, charset string, content binary"),
+        "dim_empresas": spark.createDataFrame([(1, "NM", "ABC13"), (2, "N1", "ABC23")], "pk_empresas long, cod_listagem string, ticker string"),
+    }
+    for name, table in tables.items():
+        table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def _same_rows(stream, expected):
+    rows = bag(expected.collect())
+    assert rows and bag(stream.select(*expected.columns).collect()) == rows
+
+
+def test_bronze_to_silver_of_a_table_folder(spark, tables_in_folders):
+    _same_rows(batch.stream_bronze_to_silver(spark, tables_in_folders), batch.bronze_to_silver(spark, tables_in_folders))

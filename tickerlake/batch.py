@@ -645,8 +645,10 @@ def backfill_days(spark: SparkSession, tables_dir: str, start=None, end=None,
 
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = read_table(spark, tables_dir, name).schema
-    return streams.read_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet")
+    """Stream the table ``<tables_dir>/<name>.parquet``, a file or a folder."""
+    schema, folder = read_table(spark, tables_dir, name).schema, tables_dir.rstrip("/")
+    # Spark streams a single file only when a pattern finds it; this one matches just the table's name.
+    return streams.read_stream(spark, f"{folder}/{name}[.]parquet", schema, base_path=folder)
 
 
 def stream_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,9 +29,14 @@ from tickerlake.schema import BRONZE_COLUMNS, SILVER_COLUMNS, SNAPSHOT_COLUMNS
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (optionally only names matching a glob)."""
+                max_files_per_trigger: int | None = None, base_path: str | None = None) -> DataFrame:
+    """Stream the Parquet files of ``folder`` (optionally only names matching a glob).
+
+    ``folder`` may be a pattern; ``base_path`` is then the folder below which ``column=value`` folders count as columns.
+    """
     reader = spark.readStream.schema(schema)
+    if base_path:
+        reader = reader.option("basePath", base_path)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
