@@ -96,3 +96,9 @@ def _same_rows(stream, expected):
 
 def test_bronze_to_silver_of_a_table_folder(spark, tables_in_folders):
     _same_rows(batch.stream_bronze_to_silver(spark, tables_in_folders), batch.bronze_to_silver(spark, tables_in_folders))
+
+
+def test_daily_counts_of_a_table_folder(spark, tables_in_folders):
+    counts = batch.stream_daily_load_counts(spark, tables_in_folders).orderBy("window_start").collect()
+    assert [(r["window_start"], r["rows"], r["loads"], r["tickers"]) for r in counts] == [
+        (dt.datetime(2024, 3, day), 15, 1, 7) for day in (1, 4, 5)]
