@@ -102,3 +102,8 @@ def test_daily_counts_of_a_table_folder(spark, tables_in_folders):
     counts = batch.stream_daily_load_counts(spark, tables_in_folders).orderBy("window_start").collect()
     assert [(r["window_start"], r["rows"], r["loads"], r["tickers"]) for r in counts] == [
         (dt.datetime(2024, 3, day), 15, 1, 7) for day in (1, 4, 5)]
+
+
+def test_deduplication_of_a_table_folder(spark, tables_in_folders):
+    bronze = read_table(spark, tables_in_folders, "bronze_snapshots")
+    _same_rows(batch.stream_dedupe_snapshots(spark, tables_in_folders), bronze.where(F.col("LOADED_DATE").isNotNull()).distinct())
