@@ -107,3 +107,7 @@ def test_daily_counts_of_a_table_folder(spark, tables_in_folders):
 def test_deduplication_of_a_table_folder(spark, tables_in_folders):
     bronze = read_table(spark, tables_in_folders, "bronze_snapshots")
     _same_rows(batch.stream_dedupe_snapshots(spark, tables_in_folders), bronze.where(F.col("LOADED_DATE").isNotNull()).distinct())
+
+
+def test_latest_per_ticker_of_a_table_folder(spark, tables_in_folders):
+    _same_rows(batch.stream_latest_per_ticker(spark, tables_in_folders), batch.latest_snapshot_per_ticker(spark, tables_in_folders))
