@@ -111,3 +111,7 @@ def test_deduplication_of_a_table_folder(spark, tables_in_folders):
 
 def test_latest_per_ticker_of_a_table_folder(spark, tables_in_folders):
     _same_rows(batch.stream_latest_per_ticker(spark, tables_in_folders), batch.latest_snapshot_per_ticker(spark, tables_in_folders))
+
+
+def test_pages_to_bronze_of_a_table_folder(spark, tables_in_folders):
+    _same_rows(batch.stream_pages_to_bronze(spark, tables_in_folders), batch.pages_to_bronze(spark, tables_in_folders))
