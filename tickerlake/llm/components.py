@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.tables import brief_shuffles
+
 
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """Points every node's neighbours at the smallest one.
@@ -27,13 +29,14 @@ def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by its
     smallest node. Takes a logarithmic number of steps, each cut off by a checkpoint.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    state = None
-    while True:
-        links = _star(_star(links, large=True), large=False).checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+    with brief_shuffles(links.sparkSession):
+        links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+        state = None
+        while True:
+            links = _star(_star(links, large=True), large=False).checkpoint()
+            now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+            if now == state:
+                break
+            state = now
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.toDF("node", "component").union(roots.select("node", F.col("node").alias("component")))
