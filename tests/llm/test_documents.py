@@ -15,7 +15,7 @@ from tickerlake.llm.language_profile import judge_quality, measure_texts
 from tickerlake.llm.license_scan import LICENSE_TEMPLATES, ScanRules, TemplateIndex, find_notices, scan_licenses
 from tickerlake.llm.masked_model import ModelRules, score_documents, targets, train_model
 from tickerlake.llm.mixture_shards import mixture_shards
-from tickerlake.llm.near_duplicates import DuplicateRules, near_duplicates
+from tickerlake.llm.near_duplicates import DuplicateRules, _sets_of, near_duplicates
 from tickerlake.llm.packing import difference, pack_documents
 from tickerlake.llm.page_text import main_text
 from tickerlake.llm.phrase_index import find_passages, summarise_passages
@@ -104,6 +104,21 @@ def test_near_duplicates_of_odd_rows(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_are_not_shuffled_to_find_candidates(spark):
+    texts = spark.createDataFrame([(i, f"a{i} b c") for i in range(9)] + [(None, "d e")], "id long, text string")
+    wanted = spark.createDataFrame([(2, 0), (5, 0), (None, 0)], "id long, node long")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if there were too many ids for Spark to broadcast them by itself
+    try:
+        found = _sets_of(texts, wanted, 2)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(len(row["shingles"]) for row in found.collect()) == [2, 2]
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_identifiers_equal_the_plain_patterns():
     # Invented personal data.
     text = "é a.b@mail.example.com 10.0.0.255 10.0.0.256 and 4111 1111 1111 1111 +49 (30) 1234-567 @x.y a@b"

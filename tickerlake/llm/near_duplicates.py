@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tickerlake.llm.components import components
-from tickerlake.llm.tables import Scratch
+from tickerlake.llm.tables import Scratch, broadcast_if_small
 from tickerlake.llm.text import lower_ascii, once, split_words
 
 CHUNKS, CHUNK = 8, 5
@@ -113,6 +113,18 @@ def _most_differing(percent: int) -> int:
     return int(COMPONENTS * differs + 4.7 * (COMPONENTS * differs * (1 - differs)) ** 0.5)
 
 
+def _sets_of(named: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``(node, shingles)`` of the texts in ``named`` that have an id of ``wanted``.
+
+    Ids are sent to the texts where possible, as texts are far larger. Sets are made after
+    the join, so only for these texts. Where ids repeat, sets that nobody asked for are found too.
+    """
+    ids = broadcast_if_small(wanted.where(F.col("id").isNotNull()).select(F.xxhash64("id").alias("hash")))
+    texts = named.join(ids, F.xxhash64(named["id"]) == ids["hash"], "left_semi")
+    return texts.select(shingle_set(F.col("text"), size).alias("shingles")).select(
+        F.xxhash64("shingles").alias("node"), "shingles").dropDuplicates(["node"])
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
@@ -198,12 +210,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shared = scratch.store("shared", meetings.join(nodes.select("node", "id", "n", "marks"), "node"))
     scratch.drop("meetings")
 
-    # One text of each candidate set is read again, which costs less than storing all sets.
     wanted = scratch.store("candidates", shared.select("id", "node").distinct())
-    texts = named.join(wanted, "id").select("node", shingle_set(F.col("text"), rules.shingle).alias("shingles"))
-    sets = scratch.store("sets", texts.where(F.xxhash64("shingles") == F.col("node")).dropDuplicates(["node"]))
     profiles = scratch.store("profiles", nodes.join(wanted.select("node"), "node", "left_semi").select("node", "keys", "parity"))
     scratch.drop("nodes")
+    # One text of each candidate set is read again, which costs less than storing all sets.
+    sets = scratch.store("sets", _sets_of(named, wanted, rules.shingle))
 
     links, groups = None, None
     for step in range(rules.rounds + 1):
