@@ -16,7 +16,7 @@ from tickerlake.llm.license_scan import LICENSE_TEMPLATES, ScanRules, TemplateIn
 from tickerlake.llm.masked_model import ModelRules, score_documents, targets, train_model
 from tickerlake.llm.mixture_shards import mixture_shards
 from tickerlake.llm.near_duplicates import DuplicateRules, _sets_of, near_duplicates
-from tickerlake.llm.packing import difference, pack_documents
+from tickerlake.llm.packing import WordTokenizer, difference, pack_documents
 from tickerlake.llm.page_text import main_text
 from tickerlake.llm.phrase_index import find_passages, summarise_passages
 from tickerlake.llm.text import row_key
@@ -184,6 +184,28 @@ def test_packing_round_trip(docs):
             assert b"".join(part for _, part in sorted(texts[key].items())) == b"".join(i.to_bytes(4, "little") for i in ids)
 
 
+def test_only_new_letters_and_marks_are_tokenized():
+    class Known(dict):
+        def keys(self):
+            raise AssertionError("walks through all known words")
+
+    class Recorder:
+        def __init__(self, whole):
+            self.whole, self.words = whole, []
+
+        def encode_batch_fast(self, words, **options):
+            self.words += words
+            return self.whole.encode_batch_fast(words, **options)
+
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words.known, words.whole = Known(), Recorder(words.whole)
+    # Invented texts.
+    texts = ["red*** blue,&&& it's Éa. *** red", "green*** e\u0301!! blue x<\u0338 a1."]
+    found = [data for text in texts for data in words.encode([text])]
+    assert sorted(words.whole.words) == sorted(["***", ",&&&", "it's", ".", "e\u0301!!", "x<\u0338", "a1."])
+    assert found == [b"".join(i.to_bytes(4, "little") for i in words.whole.whole.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 def test_differencing_balances():
     parts = difference([8, 7, 6, 5, 4], 2)
     assert sorted(i for part in parts for i in part) == [0, 1, 2, 3, 4] and len(parts) == 2

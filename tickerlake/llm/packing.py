@@ -16,6 +16,7 @@ import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -66,9 +67,15 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        """Adds the ids of new words; a sentence mark at a word's end is looked up by itself."""
-        marked = {word for word in words if word[-1:] in (".", ",") and _only_letters(word[:-1])}
-        plain = [word for word in (words - marked | {word[:-1] for word in marked}) - self.known.keys() if _only_letters(word)]
+        """Adds the ids of new words; punctuation after a word's letters is looked up by itself."""
+        stems = {}
+        for word in words:
+            stem = word.rstrip(punctuation)
+            if stem and len(stem) < len(word) and _only_letters(stem):
+                stems[word] = stem
+        whole = words - stems.keys()
+        # Subtracting the known words from a set would walk through all of them each time.
+        plain = [word for word in whole.union(stems.values()) if word not in self.known and _only_letters(word)]
         for start in range(0, len(plain), 1000):
             some = plain[start : start + 1000]
             ids = np.array(self.letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
@@ -76,10 +83,11 @@ class WordTokenizer:
             data = ids.tobytes()
             found = [data[a:b] for a, b in zip([0, *ends], ends)]
             self.known.update(zip(some, found, strict=True))
-        rest = [word for word in words - marked | {".", ","} if word not in self.known]
+        tails = {word: word[len(stem) :] for word, stem in stems.items()}
+        rest = [word for word in whole.union(tails.values()) if word not in self.known]
         for word, encoded in zip(rest, self.whole.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
+        self.known.update((word, self.known[stem] + self.known[tails[word]]) for word, stem in stems.items())
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
