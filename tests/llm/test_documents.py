@@ -8,12 +8,14 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 
 from tickerlake.llm.disclosure import identifiers, masked, personal_spans, sanitise
 from tickerlake.llm.language_profile import judge_quality, measure_texts
 from tickerlake.llm.license_scan import LICENSE_TEMPLATES, ScanRules, TemplateIndex, find_notices, scan_licenses
-from tickerlake.llm.masked_model import ModelRules, score_documents, targets, train_model
+from tickerlake.llm.masked_model import (
+    ModelRules, Network, _sums, code_texts, learn_vocabulary, score_documents, targets, train_model, tree_paths)
 from tickerlake.llm.mixture_shards import mixture_shards
 from tickerlake.llm.near_duplicates import DuplicateRules, _sets_of, near_duplicates
 from tickerlake.llm.packing import WordTokenizer, difference, pack_documents
@@ -281,6 +283,36 @@ def test_every_word_is_predicted_in_one_round():
     assert sum(targets([5, 0, 2], turn, 2).astype(int) for turn in range(2)).tolist() == [1] * 7
 
 
+def test_coded_texts_give_the_scores_of_plain_ones(spark, docs):
+    rules = ModelRules(least=50, shared=8)
+    coded = code_texts(docs, learn_vocabulary(docs, rules=rules))
+    scores = [sorted((r["doc_id"], r["n_words"], round(r["log_likelihood"], 2)) for r in score_documents(some, train_model(some, rules=rules)).collect())
+              for some in (coded, docs)]
+    assert scores[0] == scores[1]
+    assert [row[:2] for row in scores[0]] == sorted((key, len((text or "").split())) for key, text, *_ in ODD)
+
+
+def test_classes_of_a_large_tree_share_one_probability():
+    random, rules = np.random.default_rng(1), ModelRules()
+    paths = tree_paths((1e6 / np.arange(1, 9001)).astype(int))
+    weights = random.normal(0, 0.1, sum(a * b for a, b in rules.shapes(9000)))
+    network = Network(weights, paths, rules)
+    around, words = random.integers(0, 9001, (2048, 4)), random.integers(0, 9000, 2048)
+    before = network.log_probabilities(around, words).mean()
+    network.learn(around, words)
+    assert network.forks.far > 0 and network.log_probabilities(around, words).mean() > before
+    assert np.exp(network.log_probabilities(np.repeat(around[:1], 9000, axis=0), np.arange(9000))).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_sums_of_long_and_short_groups():
+    random = np.random.default_rng(1)
+    places, rows = random.integers(0, 50, 5000) ** 2 // 40, random.integers(0, 9, (5000, 3)).astype(np.float32)
+    expected = np.zeros((61, 3), dtype=np.float32)
+    np.add.at(expected, places, rows)
+    found, sums = _sums(places, rows)
+    assert sorted(found) == sorted(set(places)) and (sums == expected[found]).all()
+
+
 def test_base_hash_of_spans_is_reproducible():
     text = "mail a@b.example now"
     spans = ",".join(f"{k}:{a}:{b}" for k, a, b, _ in identifiers(text))

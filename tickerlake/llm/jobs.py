@@ -15,7 +15,7 @@ from tickerlake.llm.disclosure import personal_spans
 from tickerlake.llm.exact_duplicates import exact_duplicates
 from tickerlake.llm.language_profile import judge_quality, measure_texts
 from tickerlake.llm.license_scan import scan_licenses
-from tickerlake.llm.masked_model import score_documents, train_model
+from tickerlake.llm.masked_model import code_texts, learn_vocabulary, score_documents, train_model
 from tickerlake.llm.merkle_manifest import build_manifest, fold, row_digest, siblings
 from tickerlake.llm.mixture_shards import mixture_shards
 from tickerlake.llm.near_duplicates import DuplicateRules, near_duplicates
@@ -106,7 +106,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def masked_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a masked model of the whole corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return score_documents(docs, train_model(docs))
+    coded = code_texts(docs, learn_vocabulary(docs))
+    return score_documents(coded, train_model(coded))
 
 
 def verified_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
