@@ -292,6 +292,17 @@ def test_coded_texts_give_the_scores_of_plain_ones(spark, docs):
     assert [row[:2] for row in scores[0]] == sorted((key, len((text or "").split())) for key, text, *_ in ODD)
 
 
+def test_rare_words_of_texts_find_their_counts_without_sorting(spark):
+    docs = spark.createDataFrame([(1, "red blue red"), (1, "red blue red"), (None, "blue"), (2, None), (3, " ")], "doc_id long, text string")
+    coded = code_texts(docs, learn_vocabulary(docs))
+    found = score_documents(coded, train_model(coded))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[word#\d+\], \[word#\d+\], Inner, BuildRight", plan)
+    rows = found.collect()
+    assert sorted((row["doc_id"] or 0, row["n_words"]) for row in rows) == [(0, 1), (1, 3), (1, 3), (2, 0), (3, 0)]
+    assert [row["log_likelihood"] for row in rows if row["n_words"] == 0] == [0.0, 0.0]
+
+
 def test_classes_of_a_large_tree_share_one_probability():
     random, rules = np.random.default_rng(1), ModelRules()
     paths = tree_paths((1e6 / np.arange(1, 9001)).astype(int))

@@ -463,7 +463,9 @@ def score_documents(docs: DataFrame | CodedTexts, model: Model, key: str = "doc_
     schema = f"row long, key {docs.table.schema['key'].dataType.simpleString()}, n_words long, network double"
     known = {"common": len(words.common), "sizes": words.sizes, "paths": model.paths, "weights": model.weights, "rules": words.rules}
     scored = stored(docs.table.drop("rare").mapInPandas(partial(_score, **known), schema), "model_scores")
-    shares = docs.table.select("row", F.explode("rare").alias("word")).join(words.rare, "word").groupBy("row").agg(
+    # Each rare word has one count, so a partition's counts are a small hash table, and the far more
+    # numerous words of the texts need no sorting.
+    shares = docs.table.select("row", F.explode("rare").alias("word")).join(words.rare.hint("shuffle_hash"), "word").groupBy("row").agg(
         F.sum("log_count").alias("shares"))
     whole = scored.join(shares, "row", "left").withColumn("log_likelihood", F.col("network") + F.coalesce("shares", F.lit(0.0)))
     return whole.select(F.col("key").alias(docs.key), "n_words", "log_likelihood",
