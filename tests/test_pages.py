@@ -55,6 +55,15 @@ def test_decoy_table_first_and_first_of_two_matching(spark):
     assert rejected == {}
 
 
+def test_cells_with_line_breaks_and_odd_tags_in_pages_with_other_headers(spark):
+    mixed = page([]).replace("</tbody>", "<TR><TD>a\nb</TD>\nleft out\n<td>c<td></td></TR>\nleft out\n<tr></tr></tbody>")
+    moved = page([["1", "2", "3"]], headers=["Other", *reversed(HEADERS)])
+    rows, rejected = bronze_rows(spark, [("a", "utf-8", mixed), ("b", None, moved), ("c", "utf-8", page([], headers=HEADERS[1:])), ("d", "utf-8", page([]))])
+    assert [(r.page_key, r.row_index, r.Papel, r.Cotacao, r.PL, r.PVP, r.ROE) for r in rows] == [
+        ("a", 0, "a\nb", "c", "", None, None), ("a", 1, None, None, None, None, None), ("b", 0, None, None, None, None, None)]
+    assert (rows[2].CrescReceita5anos, rows[2].DivBrutaPatrimonio) == ("2", "3") and rejected == {"c": "missing_header"}
+
+
 def test_page_without_table_yields_no_rows_and_is_reported(spark):
     rows, rejected = bronze_rows(spark, [("err", "utf-8", "<html><body>erro 500</body></html>")])
     assert rows == [] and rejected == {"err": "no_table"}

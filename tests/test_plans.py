@@ -21,6 +21,11 @@ def test_page_extraction_has_no_python(spark, small_tables):
     assert "Python" not in p and "ArrowEval" not in p
 
 
+def test_rows_of_materialized_pages_are_not_split_again(spark, small_tables):
+    bronze, raw, _ = layers.landed_to_bronze(read_table(spark, small_tables, "landed_pages"), materialize=lambda df: df.checkpoint())
+    assert not any(word in plan(df) for df in (bronze, raw) for word in ("regexp", "split(", "array_position"))
+
+
 def test_export_filter_prunes_lake_partitions(spark, small_tables, scratch):
     from tickerlake.sinks.files import write_partitioned_parquet
 

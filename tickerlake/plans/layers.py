Page tables: split each page into cells once and look up header positions once per page

Symptom: pages_to_bronze takes far more JVM CPU than reading its pages needs.
Evidence: over 4083 pages, writing the raw archive and the bronze table each split all rows into cells again (15 and 17 task seconds); over half of that time went into finding every header's position anew for every row, and each page's scripts and comments were removed three times.
Fix: cells are split and put in header order before the parsed pages are checkpointed, so both tables only read them; expressions used several times are bound once; text after an end tag is cut by a pattern that is compiled once.
Effect: at 1 GB of input CPU 634 -> 287 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3143 -> 1122 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 97 -> 56 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 622 -> 377 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -21,6 +21,7 @@ from tickerlake.operators.extraction import (
     page_status,
     parse_pages,
     raw_to_bronze,
+    split_rows,
 )
 from tickerlake.operators.incremental import filter_after_high_water, filter_from_day
 from tickerlake.operators.lookups import lookup_calendar, lookup_company, lookup_stock
@@ -103,7 +104,7 @@ def landed_to_bronze(landed: DataFrame, table_id: str = RESULT_TABLE_ID, materia
     ``materialize`` (such as ``DataFrame.checkpoint``) to compute that parse once
     when more than one of them is written.
     """
-    parsed = page_status(parse_pages(with_decoded_html(landed), table_id))
+    parsed = split_rows(page_status(parse_pages(with_decoded_html(landed), table_id)))
     if materialize is not None:
         parsed = materialize(parsed)
     decoded = F.col("decode_error").isNull()
