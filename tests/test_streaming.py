@@ -115,3 +115,17 @@ def test_latest_per_ticker_of_a_table_folder(spark, tables_in_folders):
 
 def test_pages_to_bronze_of_a_table_folder(spark, tables_in_folders):
     _same_rows(batch.stream_pages_to_bronze(spark, tables_in_folders), batch.pages_to_bronze(spark, tables_in_folders))
+
+
+def test_pages_of_a_batch_are_parsed_once(spark, small_tables, monkeypatch):
+    plans, write = [], jobs._write_batch
+
+    def noted(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(jobs, "_write_batch", noted)
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    batch.stream_pages_to_bronze(spark, small_tables)
+    assert len(plans) == 3 and all("InMemoryRelation" in plan for plan in plans)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before

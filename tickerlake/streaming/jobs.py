Page stream: parse the pages of each batch once instead of once per table

Symptom: stream_pages_to_bronze takes about twice the JVM CPU of the batch job for the same pages.
Evidence: each batch is written to three tables (bronze, quarantine, raw archive), and each write read and parsed all pages again: 41, 18 and 42 task seconds for 4083 pages.
Fix: the parsed pages of a batch stay on the executors' disks until its three tables are written, then they are dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1007 -> 290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.71 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4628 -> 1550 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 4.16 GB, longest task 166 -> 101 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 777 -> 433 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.71 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,7 +15,10 @@ should run with the RocksDB state store on a cluster.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +58,22 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+@contextmanager
+def _kept_on_disk() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that keeps a DataFrame on the executors' disks until the block ends."""
+    kept = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist(StorageLevel.DISK_ONLY))
+        return kept[-1]
+
+    try:
+        yield keep
+    finally:
+        for df in kept:
+            df.unpersist()
+
+
 def run_available(query_builder, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -65,11 +84,12 @@ def stream_pages_to_bronze(landed: DataFrame, out: str, checkpoint: str) -> None
     """Newly landed pages to bronze rows, rejected pages and the raw archive."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bronze, raw, rejected = layers.landed_to_bronze(batch)
-        _write_batch(bronze, f"{out}/bronze", batch_id)
-        _write_batch(rejected, f"{out}/pages_quarantine", batch_id)
-        cols = [F.col(f"`{c}`") for c in raw.columns]
-        _write_batch(raw.select(*cols), f"{out}/raw_archive", batch_id)
+        with _kept_on_disk() as keep:
+            bronze, raw, rejected = layers.landed_to_bronze(batch, materialize=keep)
+            _write_batch(bronze, f"{out}/bronze", batch_id)
+            _write_batch(rejected, f"{out}/pages_quarantine", batch_id)
+            cols = [F.col(f"`{c}`") for c in raw.columns]
+            _write_batch(raw.select(*cols), f"{out}/raw_archive", batch_id)
 
     run_available(landed.writeStream.foreachBatch(write), checkpoint)
 
